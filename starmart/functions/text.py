@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _col(c: Column | str) -> Column:
@@ -50,7 +51,7 @@ def byte_length(c: Column | str) -> Column:
     return F.octet_length(_col(c))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _loose_key(s: pd.Series) -> pd.Series:
     return s.map(
         lambda v: None if v is None else unicodedata.normalize("NFC", v).lower().strip(),

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -20,7 +21,7 @@ def _col(c: Column | str) -> Column:
 def epoch_ms_to_timestamp(ts: Column | str) -> Column:
     """Epoch milliseconds (double) to ``timestamp_ntz``; a fractional millisecond is dropped
     toward zero and NULL stays NULL."""
-    return F.timestamp_add("MILLISECOND", _col(ts).cast("long"), _EPOCH)
+    return F.timestamp_add("MILLISECOND", _col(ts).cast("long"), _epoch())
 
 
 def hour(t: Column | str) -> Column:

@@ -12,11 +12,10 @@ from starmart.functions.text import exact_seconds_sum, platform_from_user_agent,
 from starmart.functions.timeparts import epoch_ms_to_timestamp, hour, utc_date, weekday
 from starmart.operators.star import is_play, plays
 
-ONE = F.lit(1)
 
 
 def _count_if(cond: F.Column) -> F.Column:
-    return F.count(F.when(cond, ONE))
+    return F.count(F.when(cond, F.lit(1)))
 
 
 def _listeners() -> F.Column:
@@ -25,7 +24,7 @@ def _listeners() -> F.Column:
 
 def page_counts_daily(events: DataFrame) -> DataFrame:
     return events.groupBy(utc_date("ts").alias("day"), "page").agg(
-        F.count(ONE).alias("requests"),
+        F.count(F.lit(1)).alias("requests"),
         F.countDistinct("user_id").alias("users"),
         _count_if(F.col("user_id").isNull()).alias("anonymous"),
     )
@@ -33,7 +32,7 @@ def page_counts_daily(events: DataFrame) -> DataFrame:
 
 def error_rate_daily(events: DataFrame) -> DataFrame:
     counted = events.groupBy(utc_date("ts").alias("day")).agg(
-        F.count(ONE).alias("requests"), _count_if(F.col("status") >= 400).alias("errors")
+        F.count(F.lit(1)).alias("requests"), _count_if(F.col("status") >= 400).alias("errors")
     )
     return counted.withColumn("error_rate", F.col("errors").cast("double") / F.col("requests"))
 
@@ -72,31 +71,31 @@ def monthly_active_users(events: DataFrame) -> DataFrame:
 
 def plays_by_level_daily(events: DataFrame) -> DataFrame:
     return plays(events).groupBy(utc_date("ts").alias("day"), "level").agg(
-        F.count(ONE).alias("plays"), _listeners()
+        F.count(F.lit(1)).alias("plays"), _listeners()
     )
 
 
 def plays_by_hour(events: DataFrame) -> DataFrame:
     return plays(events).groupBy(hour(epoch_ms_to_timestamp("ts")).alias("hour")).agg(
-        F.count(ONE).alias("plays"), _listeners()
+        F.count(F.lit(1)).alias("plays"), _listeners()
     )
 
 
 def plays_by_weekday(events: DataFrame) -> DataFrame:
     return plays(events).groupBy(weekday(epoch_ms_to_timestamp("ts")).alias("weekday")).agg(
-        F.count(ONE).alias("plays"), _listeners()
+        F.count(F.lit(1)).alias("plays"), _listeners()
     )
 
 
 def plays_by_listener_state(events: DataFrame) -> DataFrame:
     return plays(events).groupBy(state_from_location("location").alias("state")).agg(
-        F.count(ONE).alias("plays"), _listeners()
+        F.count(F.lit(1)).alias("plays"), _listeners()
     )
 
 
 def plays_by_platform(events: DataFrame) -> DataFrame:
     return plays(events).groupBy(platform_from_user_agent("user_agent").alias("platform")).agg(
-        F.count(ONE).alias("plays"), _listeners()
+        F.count(F.lit(1)).alias("plays"), _listeners()
     )
 
 
@@ -104,7 +103,7 @@ def level_gender_rollup(events: DataFrame) -> DataFrame:
     """Plays and listeners for (level, gender), per level and in total."""
     return plays(events).rollup("level", "gender").agg(
         F.grouping_id().cast("int").alias("grouping"),
-        F.count(ONE).alias("plays"),
+        F.count(F.lit(1)).alias("plays"),
         _listeners(),
     ).select("level", "gender", "grouping", "plays", "listeners")
 
@@ -115,7 +114,7 @@ def user_first_last_seen(events: DataFrame) -> DataFrame:
         epoch_ms_to_timestamp(F.min("ts")).alias("first_seen"),
         epoch_ms_to_timestamp(F.max("ts")).alias("last_seen"),
         F.countDistinct(utc_date("ts")).alias("active_days"),
-        F.count(ONE).alias("requests"),
+        F.count(F.lit(1)).alias("requests"),
         F.countDistinct("session_id").alias("sessions"),
     )
 
@@ -123,7 +122,7 @@ def user_first_last_seen(events: DataFrame) -> DataFrame:
 def listening_time_per_user(events: DataFrame) -> DataFrame:
     known = plays(events).where(F.col("user_id").isNotNull())
     return known.groupBy("user_id").agg(
-        F.count(ONE).alias("plays"),
+        F.count(F.lit(1)).alias("plays"),
         exact_seconds_sum("length").alias("seconds"),
         F.countDistinct("song", "artist").alias("distinct_songs"),
         F.countDistinct(utc_date("ts")).alias("active_days"),
@@ -139,7 +138,7 @@ def most_replayed_song_per_user(events: DataFrame) -> DataFrame:
     known = plays(events).where(
         F.col("user_id").isNotNull() & F.col("song").isNotNull() & F.col("artist").isNotNull()
     )
-    pairs = known.groupBy("user_id", "song", "artist").agg(F.count(ONE).alias("plays"))
+    pairs = known.groupBy("user_id", "song", "artist").agg(F.count(F.lit(1)).alias("plays"))
     best = pairs.groupBy("user_id").agg(
         F.min_by(
             F.struct("song", "artist", "plays"),
@@ -182,12 +181,12 @@ def registration_cohort_retention(events: DataFrame) -> DataFrame:
         .agg(F.min("registration").alias("_reg"))
         .select("user_id", F.trunc(utc_date("_reg"), "month").alias("cohort_month"))
     )
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(ONE).alias("cohort_size"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     active = known.select("user_id", F.trunc(utc_date("ts"), "month").alias("active_month")).distinct()
     counted = (
         active.join(cohorts, "user_id")
         .groupBy("cohort_month", "active_month")
-        .agg(F.count(ONE).alias("active_users"))
+        .agg(F.count(F.lit(1)).alias("active_users"))
     )
     return counted.join(sizes, "cohort_month").select(
         "cohort_month", "active_month", "active_users", "cohort_size"

@@ -11,7 +11,6 @@ from starmart.functions.timeparts import epoch_ms_to_timestamp, utc_date
 from starmart.operators.ordered import fill_forward, hour_bucket, negated, previous_in_order
 from starmart.operators.star import PLAY_PAGE, is_play
 
-ONE = F.lit(1)
 FEEDBACK_PAGES = {"Thumbs Up": "thumbs_up", "Thumbs Down": "thumbs_down", "Add to Playlist": "playlist_adds"}
 
 
@@ -22,8 +21,8 @@ def session_summary(events: DataFrame) -> DataFrame:
     return rows.groupBy("user_id", "session_id").agg(
         epoch_ms_to_timestamp(F.min("ts")).alias("first_time"),
         epoch_ms_to_timestamp(F.max("ts")).alias("last_time"),
-        F.count(ONE).alias("requests"),
-        F.count(F.when(play, ONE)).alias("plays"),
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(play, F.lit(1))).alias("plays"),
         F.countDistinct(F.when(play, F.col("song")), F.when(play, F.col("artist"))).alias("distinct_songs"),
         exact_seconds_sum(F.when(play, F.col("length"))).alias("listened_seconds"),
     )
@@ -43,7 +42,7 @@ def song_transitions(events: DataFrame) -> DataFrame:
             F.col("prev_song").alias("from_song"), F.col("prev_artist").alias("from_artist"),
             F.col("song").alias("to_song"), F.col("artist").alias("to_artist"),
         )
-        .agg(F.count(ONE).alias("transitions"))
+        .agg(F.count(F.lit(1)).alias("transitions"))
     )
 
 
@@ -61,8 +60,8 @@ def song_feedback_counts(events: DataFrame) -> DataFrame:
     feedback = ordered.where(F.col("page") != PLAY_PAGE).where(F.col("_play").isNotNull())
     counts = feedback.groupBy(
         F.col("_play.song").alias("song"), F.col("_play.artist").alias("artist")
-    ).agg(*[F.count(F.when(F.col("page") == pg, ONE)).alias(name) for pg, name in FEEDBACK_PAGES.items()])
-    play_counts = rows.where(is_play()).groupBy("song", "artist").agg(F.count(ONE).alias("plays"))
+    ).agg(*[F.count(F.when(F.col("page") == pg, F.lit(1))).alias(name) for pg, name in FEEDBACK_PAGES.items()])
+    play_counts = rows.where(is_play()).groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"))
     joined = play_counts.join(counts, play_counts["song"].eqNullSafe(counts["song"])
                               & play_counts["artist"].eqNullSafe(counts["artist"]), "left")
     return joined.select(
@@ -130,8 +129,8 @@ def level_changes_daily(history: DataFrame) -> DataFrame:
     """Upgrades and downgrades per day, from a level history with ``_prev_level``."""
     changes = history.where(F.col("_prev_level").isNotNull())
     return changes.groupBy(F.to_date("valid_from").alias("day")).agg(
-        F.count(F.when((F.col("_prev_level") == "free") & (F.col("level") == "paid"), ONE)).alias("upgrades"),
-        F.count(F.when((F.col("_prev_level") == "paid") & (F.col("level") == "free"), ONE)).alias("downgrades"),
+        F.count(F.when((F.col("_prev_level") == "free") & (F.col("level") == "paid"), F.lit(1))).alias("upgrades"),
+        F.count(F.when((F.col("_prev_level") == "paid") & (F.col("level") == "free"), F.lit(1))).alias("downgrades"),
     )
 
 
@@ -141,7 +140,7 @@ def activity_sessions(events: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
     is not used.  Returns one row per session with its first and last time, requests and plays.
     """
     rows = events.where(F.col("user_id").isNotNull()).select(
-        "user_id", "ts", "event_id", F.when(is_play(), ONE).otherwise(0).alias("_play")
+        "user_id", "ts", "event_id", F.when(is_play(), F.lit(1)).otherwise(0).alias("_play")
     )
     keys, order = ["user_id"], ["ts", "event_id"]
     ordered = previous_in_order(rows, keys, order, hour_bucket("ts"), ["ts"])
@@ -151,6 +150,6 @@ def activity_sessions(events: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
     return assigned.groupBy("user_id", "_session").agg(
         epoch_ms_to_timestamp(F.min("ts")).alias("session_start"),
         epoch_ms_to_timestamp(F.max("ts")).alias("session_end"),
-        F.count(ONE).alias("requests"),
+        F.count(F.lit(1)).alias("requests"),
         F.sum("_play").cast("long").alias("plays"),
     ).select("user_id", "session_start", "session_end", "requests", "plays")
