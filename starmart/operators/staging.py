@@ -236,10 +236,8 @@ def _parse_song_bodies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
                     out.append({"file_path": path, "object_no": i, "reason": None, **rec})
             except (_Rejected, RecursionError) as exc:
                 out.append({"file_path": path, "object_no": None, "reason": str(exc)})
-        frame = pd.DataFrame(out, columns=cols)
-        for c in ("object_no", *_SONG_INTS):
-            frame[c] = frame[c].astype("Int32")
-        yield frame
+        frame = pd.DataFrame(out, columns=cols, dtype=object)
+        yield frame.where(frame.notna(), None)
 
 
 def parse_song_files(files: DataFrame) -> DataFrame:

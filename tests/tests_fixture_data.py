@@ -1,0 +1,11 @@
+"""Shared made-up rows for lifecycle tests (the same rows as the golden fixture)."""
+
+from test_fixture import _catalog, _events
+
+
+def catalog_rows(spark):
+    return _catalog(spark)
+
+
+def event_rows(spark):
+    return _events(spark)
