@@ -75,22 +75,30 @@ def classify_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
     one_object = (
         F.col("_wrapped").isNotNull() & F.col("_listed").isNotNull() & F.startswith(F.ltrim(line), F.lit("{"))
     )
+    # read every path once: its text, and for double columns its JSON type and value
+    extracted = []
+    for i, (name, path) in enumerate(zip(LOG_COLUMNS, paths)):
+        extracted.append(_value(path, "string").alias(f"_t{i}"))
+        if isinstance(types[name], T.DoubleType):
+            extracted.append(F.expr(f"schema_of_variant(variant_get(_v, {_sql_literal(path)}))").alias(f"_k{i}"))
+            extracted.append(_value(path, "double").alias(f"_d{i}"))
+    parsed = parsed.select("file_path", "line_no", "line", one_object.alias("_one"), *extracted)
+    one_object = F.col("_one")
     values, problems = [], []
-    for name, path in zip(LOG_COLUMNS, paths):
+    for i, name in enumerate(LOG_COLUMNS):
         t = types[name]
-        text = _value(path, "string")
+        text = F.col(f"_t{i}")
         if isinstance(t, T.IntegerType):
-            ok_text = F.regexp_like(text, F.lit(_INT_TEXT))
-            as_int = F.when(ok_text, F.expr(f"try_cast(try_variant_get(_v, {_sql_literal(path)}, 'string') AS INT)"))
+            as_int = F.when(F.regexp_like(text, F.lit(_INT_TEXT)), F.expr(f"try_cast(_t{i} AS INT)"))
             bad = text.isNotNull() & (text != "") & as_int.isNull()
             values.append(as_int.alias(name))
         elif isinstance(t, T.DoubleType):
-            kind = F.expr(f"schema_of_variant(variant_get(_v, {_sql_literal(path)}))")
+            kind = F.col(f"_k{i}")
             numeric = F.lit(False)
             for n in _NUMERIC_TYPES:
                 numeric = numeric | F.startswith(kind, F.lit(n))
             bad = text.isNotNull() & (text != "") & ~numeric
-            values.append(F.when(numeric, _value(path, "double")).alias(name))
+            values.append(F.when(numeric, F.col(f"_d{i}")).alias(name))
         else:
             bad = F.lit(False)
             values.append(text.alias(name))
