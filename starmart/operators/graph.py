@@ -3,7 +3,7 @@ similarity by MinHash banding with exact verification.
 
 PageRank keeps ranks as a DataFrame: each iteration joins ranks to the (normalized) edges,
 sums contributions per target and spreads the rank of nodes without out-edges evenly.  Only two
-numbers per iteration reach the driver (dangling mass and the change), and the rank table is
+numbers per iteration reach Spark's driver (dangling mass and the change), and the rank table is
 checkpointed every few iterations to cut lineage.
 """
 

@@ -133,7 +133,7 @@ FOREIGN_KEYS = [
 
 
 def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Fact rows whose foreign key has no parent row, per reference."""
+    """Fact rows whose foreign key has no parent row, per foreign key."""
     t = _built(spark, root)
     return _union([
         quality.orphan_count(t["songplays"], col, parent, t[parent], pkey) for col, parent, pkey in FOREIGN_KEYS
