@@ -99,7 +99,8 @@ def votes(m: Column) -> dict[str, Column]:
         "few_symbols": rule(m["n_symbols"] / n > 0.2, m["n_symbols"] / n < 0.02),
         "quiet": rule(m["n_loud"] > 0.3 * words["word_chars"], m["n_loud"] < 0.1 * words["word_chars"]),
         "new_lines": rule(
-            lines["n_dup_lines"] > 0.3 * lines["n_lines"], lines["n_dup_lines"] <= 0.1 * lines["n_lines"]
+            (lines["n_dup_lines"] > 2) & (lines["n_dup_lines"] > 0.3 * lines["n_lines"]),
+            lines["n_dup_lines"] <= 0.1 * lines["n_lines"],
         ),
         "usual_words": rule((length < 2) | (length > 15), (length >= 3) & (length <= 10)),
         "varied_words": rule(
