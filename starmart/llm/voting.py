@@ -59,3 +59,29 @@ def probability(model: tuple[float, dict[str, tuple[float, float, float]]], vote
     for rule, (against, abstain, agree) in gain.items():
         odds = odds + F.when(vote[rule] < 0, against).when(vote[rule] > 0, agree).otherwise(abstain)
     return 1 / (1 + F.exp(-odds))
+
+
+def train_classifier(examples: DataFrame, features: list[str], strength: float = 1.0) -> list[float]:
+    """Weights (bias first) of a logistic regression on 0/1 ``features`` for soft labels ``belief``.
+
+    Rows are counted per combination of features before they reach the driver: 2^features at most.
+    """
+    rows = examples.groupBy(*features).agg(F.count("*").alias("n"), F.sum("belief").alias("true")).collect()
+    x = np.array([[1.0, *(r[f] for f in features)] for r in rows]).reshape(-1, len(features) + 1)
+    n = np.array([r["n"] for r in rows], float)
+    true = np.array([r["true"] for r in rows], float)
+    weights = np.zeros(x.shape[1])
+    for _ in range(50):
+        chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        slope = x.T @ (true - n * chance) - strength * weights
+        curve = (x * (n * chance * (1 - chance))[:, None]).T @ x + strength * np.eye(len(weights))
+        weights = weights + np.linalg.solve(curve, slope)
+    return weights.tolist()
+
+
+def classified(weights: list[float], features: list[Column]) -> Column:
+    """The probability that the trained classifier gives to columns of 0/1 features."""
+    odds = F.lit(weights[0])
+    for weight, value in zip(weights[1:], features):
+        odds = odds + F.lit(weight) * value
+    return 1 / (1 + F.exp(-odds))
