@@ -11,9 +11,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.frames import packed, unpacked
+from starmart.llm.memory import Recent
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 1 << 18  # pieces remembered per worker
-SHORT = 64  # longer pieces are rare and are not remembered
+REMEMBERED = 1 << 19  # pieces remembered per worker, in each of two generations
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
@@ -52,14 +52,20 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     tree = [none] * (2 * leaves)
     tree[leaves : leaves + n] = map(pair, range(n))
     for k in range(leaves - 1, 0, -1):
-        tree[k] = min(tree[2 * k], tree[2 * k + 1])
+        left, right = tree[2 * k], tree[2 * k + 1]
+        tree[k] = left if left < right else right
 
     def put(i: int, value: int) -> None:
+        """Changes a leaf and the nodes above it, up to the first that stays as it is."""
         k = leaves + i
         tree[k] = value
         while k > 1:
+            other = tree[k ^ 1]
             k >>= 1
-            tree[k] = min(tree[2 * k], tree[2 * k + 1])
+            value = other if other < value else value
+            if tree[k] == value:
+                break
+            tree[k] = value
 
     while tree[1] < none:
         i = tree[1] % leaves
@@ -79,23 +85,16 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 @lru_cache(maxsize=2)
-def codec(lines: bytes) -> tuple[Callable[[str], list[int]], Callable[[list[int]], bytes]]:
-    """Functions that encode a text to ids and decode ids to bytes, for a rank file's content."""
+def codec(lines: bytes) -> tuple[Callable[[list[str]], Iterator[list[int]]], Callable[[list[int]], bytes]]:
+    """Functions that encode texts to ids and decode ids to bytes, for a rank file's content."""
     ranks = read_ranks(lines)
     token = {rank: piece for piece, rank in ranks.items()}
-    pieces = regex.compile(SPLIT).findall
-    known: dict[str, list[int]] = {}
+    split = regex.compile(SPLIT).findall
+    packed_ids = lambda piece: array("i", merge(piece.encode(), ranks)).tobytes()
+    known = Recent(lambda pieces: map(packed_ids, pieces), REMEMBERED)
 
-    def ids_of(piece: str) -> list[int]:
-        ids = merge(piece.encode(), ranks)
-        if len(piece) <= SHORT:
-            if len(known) >= REMEMBERED:
-                known.clear()
-            known[piece] = ids
-        return ids
-
-    def encode(text: str) -> list[int]:
-        return list(chain.from_iterable([known.get(p) or ids_of(p) for p in pieces(text)]))
+    def encode(texts: list[str]) -> Iterator[list[int]]:
+        return (array("i", ids).tolist() for ids in known.joined(list(map(split, texts))))
 
     def decode(ids: list[int]) -> bytes:
         return b"".join(map(token.__getitem__, ids))
@@ -125,10 +124,9 @@ def _mapped(docs, rank_file, text, keep, results, summary) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, decode = codec(ranks.value)
         for batch in batches:
-            for start in range(0, max(batch.num_rows, 1), 256):
-                part = batch.slice(start, 256)
-                found = [summary(encode(t.as_py()), decode) for t in part.column(1)]
-                columns = list(zip(*found)) or [[] for _ in results]
+            for start in range(0, batch.num_rows, 64):
+                part = batch.slice(start, 64)
+                columns = zip(*(summary(ids, decode) for ids in encode(part.column(1).to_pylist())))
                 values = [pa.array(c, kind) for c, kind in zip(columns, results.values())]
                 yield pa.RecordBatch.from_arrays([part.column(0), *values], names=["row", *results])
 
