@@ -8,8 +8,9 @@ them is its sort key, and documents are laid end to end along the curve.  The st
 from __future__ import annotations
 
 import os
-import zlib
-from collections.abc import Iterator
+import re
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,12 +21,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starmart.llm.frames import packed, saved
+from starmart.llm.memory import Recent
 
 LENGTH = 2048
 END_ID = 1
 DIMENSIONS = 4
 BITS = 12  # per dimension
-REMEMBERED = 1 << 18  # words remembered per worker
+REMEMBERED = 1 << 19  # words remembered per worker, in each of two generations
+LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
+# Between a letter and punctuation; an apostrophe may belong to the letters after it.
+word_end = re.compile(rb"(?<=[a-z])(?=[!-&(-/:-@\[-`{-~])").sub
 
 
 def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
@@ -60,32 +65,32 @@ def curve_place(ids: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition: str):
-    """Encodes a UTF-8 text to little-endian 32-bit ids.
+def _encoder(definition: str) -> Callable[[list[bytes]], list[bytes]]:
+    """Encodes UTF-8 texts to little-endian 32-bit ids.
 
-    These vocabularies never join characters across white space, so each distinct word between
-    spaces is encoded once and remembered.
+    These vocabularies ignore case and never join characters across white space, nor letters and
+    the punctuation after them, so each distinct word is encoded once and remembered.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    known: dict[bytes, bytes] = {}
-
-    def encode(text: bytes) -> bytes:
-        words = text.split()
-        new = list({w for w in words if w not in known})
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = list(set(words))
-        for word in new:
-            ids = tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            known[word] = np.array(ids, "<u4").tobytes()
-        return b"".join([known[w] for w in words])
+
+    def encode_words(words: list[bytes]) -> list[bytes]:
+        found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
+
+    known = Recent(encode_words, REMEMBERED)
+
+    def encode(texts: list[bytes]) -> list[bytes]:
+        return known.joined([word_end(b" ", text.translate(LOWER)).split() for text in texts])
 
     return encode
 
 
-def tokenized(docs: DataFrame, definition: str, key: str, text: str, end_id: int) -> DataFrame:
-    """``(key, ids, n, curve)``: each document's ids as bytes, their number and its sort key."""
+def tokenized(docs: DataFrame, definition: str, key: str, text: str, end_id: int, kind: str) -> DataFrame:
+    """``(key, ids, n, curve)``: each document's ids as bytes, their number and its sort key.
+
+    ``kind`` is the integer type that holds an id.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     rows = packed(docs, F.coalesce(F.col(text), F.lit("")).alias("text"), keep=[key])
     end = np.array([end_id], "<u4").tobytes()
@@ -95,12 +100,13 @@ def tokenized(docs: DataFrame, definition: str, key: str, text: str, end_id: int
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                ids = [encode(t.as_py()) + end for t in part.column(1).cast(pa.binary())]
-                places = np.array([curve_place(np.frombuffer(x, "<u4")) for x in ids])
+                ids = [x + end for x in encode(part.column(1).cast(pa.binary()).to_pylist())]
+                ids = [np.frombuffer(x, "<u4") for x in ids]
+                places = np.array([curve_place(x) for x in ids])
                 columns = [
                     part.column(0),
-                    pa.array(ids, pa.binary()),
-                    pa.array([len(x) // 4 for x in ids], pa.int64()),
+                    pa.array([x.astype(kind).tobytes() for x in ids], pa.binary()),
+                    pa.array([len(x) for x in ids], pa.int64()),
                     pa.array(hilbert_key(places, BITS), pa.int64()),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=["row", "ids", "n", "curve"])
@@ -150,13 +156,16 @@ def packed_sequences(
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
-    rows = tokenized(docs, definition, key, text, end_id)
+    most = max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1)
+    kind = "<u2" if most <= 1 << 16 else "<u4"  # half the bytes to write and to shuffle
+    rows = tokenized(docs, definition, key, text, end_id, kind)
     rows = saved(rows.withColumn("place", F.monotonically_increasing_id()), "packing")
     placed = rows.select("key", "ids", "place").join(stream_positions(rows), "place")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            count = batch["ids"].map(len).to_numpy(np.int64) // 4
+            ids = [np.frombuffer(x, kind).astype("<u4").tobytes() for x in batch["ids"]]
+            count = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
             position = batch["position"].to_numpy(np.int64)
             pieces = (position + count - 1) // length - position // length + 1
             row = np.repeat(np.arange(len(batch)), pieces)
@@ -164,7 +173,6 @@ def packed_sequences(
             first = np.maximum((position[row] // length + nth) * length, position[row])
             last = np.minimum((first // length + 1) * length, position[row] + count[row])
             start = first - position[row]
-            ids = batch["ids"].to_numpy()
             yield pd.DataFrame(
                 {
                     "key": batch["key"].to_numpy()[row],
@@ -177,9 +185,9 @@ def packed_sequences(
                 }
             )
 
-    kind = docs.schema[key].dataType.simpleString()
+    key_kind = docs.schema[key].dataType.simpleString()
     columns = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
-    return placed.mapInPandas(cut, f"key {kind}, {columns}").withColumnRenamed("key", key)
+    return placed.mapInPandas(cut, f"key {key_kind}, {columns}").withColumnRenamed("key", key)
 
 
 def document_sequences(spark: SparkSession, root: str) -> DataFrame:
