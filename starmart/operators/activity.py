@@ -148,6 +148,20 @@ def most_replayed_song_per_user(events: DataFrame) -> DataFrame:
     return best.select("user_id", "best.song", "best.artist", "best.plays")
 
 
+LISTENER_PARTS = 32
+
+
+def join_per_listener(rows: DataFrame, listeners: DataFrame, how: str = "inner") -> DataFrame:
+    """Rows joined to a table of one row per listener, each listener's rows dealt over many tasks.
+
+    The small side is copied once per part, so a listener who owns a tenth of the log is no
+    single task's work, also where the result is aggregated per listener right after."""
+    parts = F.explode(F.sequence(F.lit(0), F.lit(LISTENER_PARTS - 1))).alias("_part")
+    copies = listeners.select("*", parts)
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64("ts", "event_id"), F.lit(LISTENER_PARTS)).cast("int"))
+    return dealt.join(copies, ["user_id", "_part"], how).drop("_part")
+
+
 def churned_users(events: DataFrame) -> DataFrame:
     """Listeners with a cancellation confirmation: when, at which level, and plays before it."""
     known = events.where(F.col("user_id").isNotNull())
@@ -159,7 +173,7 @@ def churned_users(events: DataFrame) -> DataFrame:
             F.min_by("level", F.struct("ts", "event_id")).alias("level_at_cancel"),
         )
     )
-    activity = known.select("user_id", "ts", "page").join(cancels, "user_id")
+    activity = join_per_listener(known.select("user_id", "ts", "event_id", "page"), cancels)
     return activity.groupBy("user_id", "_cancel_ts", "level_at_cancel").agg(
         F.min("ts").alias("_first_ts"),
         _count_if(is_play() & (F.col("ts") < F.col("_cancel_ts"))).alias("plays_before"),

@@ -1,5 +1,5 @@
 """Graph and similarity operators: weighted PageRank by power iteration, and audience
-similarity by MinHash banding with exact verification.
+similarity by an exact set join on the rarest members.
 
 PageRank keeps ranks as a DataFrame: each iteration joins ranks to the (normalized) edges,
 sums contributions per target and spreads the rank of nodes without out-edges evenly.  Only two
@@ -9,7 +9,7 @@ checkpointed every few iterations to cut lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.session import checkpoint_root
@@ -44,42 +44,34 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         ).first()[0]
         ranks = new
         if change is not None and change < tol:
-            break
-    return ranks
+            return ranks
+    raise ValueError(f"ranks still change by {change} after {max_iter} steps")
 
 
-def minhash_similar_pairs(members: DataFrame, item: str, member: str, min_members: int,
-                          threshold: float, bands: int = 40, rows: int = 3) -> DataFrame:
-    """Pairs of items (item_a < item_b) whose member sets have Jaccard similarity at least
+def similar_pairs(members: DataFrame, item: str, member: str, min_members: int, threshold: float) -> DataFrame:
+    """Every pair of items (ia < ib) whose member sets have a Jaccard similarity of at least
     ``threshold``, among items with at least ``min_members`` members.
 
-    MinHash signatures of bands x rows hash functions are cut into bands; items agreeing on a
-    whole band become candidates (a pair with similarity J is missed with probability
-    (1 - J^rows)^bands), and every candidate's similarity is then computed exactly, so no pair
-    below the threshold is returned and reported values are exact."""
-    pairs = members.select(F.col(item).alias("i"), F.col(member).alias("m")).where(
-        F.col("i").isNotNull() & F.col("m").isNotNull()
-    ).distinct()
+    Members are ordered from rare to frequent.  Two sets as similar as that must share a member
+    among the first n - ceil(threshold * n) + 1 of each, so only those select candidates, and very
+    active members seldom do.  Pairs whose sizes rule the similarity out are skipped, and the
+    rest are compared exactly."""
+    pairs = members.select(F.col(item).alias("i"), F.col(member).alias("m")).dropna().distinct()
     sizes = pairs.groupBy("i").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= min_members)
-    kept = pairs.join(sizes.select("i"), "i", "left_semi")
-    k = bands * rows
-    hashed = kept.select("i", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("h"), "m").select(
-        "i", "h", F.xxhash64(F.col("m"), F.col("h")).alias("v")
-    )
-    sig = hashed.groupBy("i", "h").agg(F.min("v").alias("v"))
-    banded = sig.groupBy("i", (F.col("h") / rows).cast("int").alias("band")).agg(
-        F.xxhash64(F.array_sort(F.collect_list(F.struct("h", "v")))).alias("bucket")
-    )
-    a, b = banded.alias("a"), banded.alias("b")
-    candidates = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
-                        & (F.col("a.i") < F.col("b.i"))).select(F.col("a.i").alias("ia"), F.col("b.i").alias("ib")).distinct()
+    checkpoint_root(members.sparkSession)
+    kept = pairs.join(sizes, "i").checkpoint()
+    often = kept.groupBy("m").agg(F.count(F.lit(1)).alias("often"))
+    order = Window.partitionBy("i").orderBy("often", "m")
+    first = F.col("size") - F.ceil(F.lit(threshold) * F.col("size") - 1e-9) + 1
+    prefix = kept.join(often, "m").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= first)
+    a = prefix.select("m", F.col("i").alias("ia"), F.col("size").alias("sa"))
+    b = prefix.select("m", F.col("i").alias("ib"), F.col("size").alias("sb"))
+    alike = F.least("sa", "sb") >= F.lit(threshold) * F.greatest("sa", "sb") - 1e-9
+    candidates = a.join(b, "m").where((F.col("ia") < F.col("ib")) & alike).drop("m").distinct()
     inter = (
-        candidates.join(kept.withColumnRenamed("i", "ia"), "ia")
-        .join(kept.withColumnRenamed("i", "ib"), ["ib", "m"])
-        .groupBy("ia", "ib").agg(F.count(F.lit(1)).alias("inter"))
-    )
-    sized = inter.join(sizes.withColumnRenamed("i", "ia").withColumnRenamed("size", "sa"), "ia").join(
-        sizes.withColumnRenamed("i", "ib").withColumnRenamed("size", "sb"), "ib"
+        candidates.join(kept.select(F.col("i").alias("ia"), "m"), "ia")
+        .join(kept.select(F.col("i").alias("ib"), "m"), ["ib", "m"])
+        .groupBy("ia", "ib", "sa", "sb").agg(F.count(F.lit(1)).alias("inter"))
     )
-    jac = sized.select("ia", "ib", (F.col("inter") / (F.col("sa") + F.col("sb") - F.col("inter"))).alias("jaccard"))
-    return jac.where(F.col("jaccard") >= threshold)
+    jaccard = F.col("inter") / (F.col("sa") + F.col("sb") - F.col("inter"))
+    return inter.select("ia", "ib", jaccard.alias("jaccard")).where(F.col("jaccard") >= threshold)

@@ -3,19 +3,13 @@
 * Distinct listeners: HyperLogLog++ (``approx_count_distinct``); where a promise asks for exact
   small counts, groups whose estimate falls below a cut-off are recounted exactly.
 * Quantiles: Greenwald-Khanna summaries (``percentile_approx``), rank error 1/accuracy.
-* Heavy hitters: Misra-Gries summaries with k counters per partition; any key holding more than
-  N/(k+1) rows is heavy in some partition, so the union of partition summaries holds every
-  such key.  A second pass counts just those candidates exactly.
+* Heavy hitters: counted exactly; partial counts bound the rows that are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starmart.functions.timeparts import utc_date
 
@@ -55,36 +49,12 @@ def approx_quantiles(df: DataFrame, measures: list[str], probs: list[float], nam
     return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
-def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: pd.Series | None = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            counts = pdf.groupby(["a", "b"], sort=False).size()
-            counters = counts if counters is None else counters.add(counts, fill_value=0)
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        if counters is not None and len(counters):
-            idx = counters.index
-            yield pd.DataFrame({"a": idx.get_level_values(0), "b": idx.get_level_values(1),
-                                "n": counters.values.astype("int64")})
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, a: str, b: str, share: float, k: int) -> DataFrame:
+def heavy_hitters(df: DataFrame, a: str, b: str, share: float) -> DataFrame:
     """Keys (a, b) holding more than ``share`` of all rows, with their exact counts.
 
-    ``k`` counters per partition must satisfy 1/(k+1) <= the smallest share that has to be
-    found; rows with a NULL key part are left out."""
-    rows = df.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(F.col(a).alias("a"), F.col(b).alias("b"))
-    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.StringType()),
-                           T.StructField("n", T.LongType())])
-    candidates = rows.mapInPandas(_misra_gries(k), schema).select("a", "b").distinct()
-    total = rows.count()
-    counted = rows.join(candidates, ["a", "b"], "left_semi").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
-    return counted.where(F.col("n") > F.lit(share * total)).select(
-        F.col("a").alias(a), F.col("b").alias(b), F.col("n").alias("plays_estimate")
-    )
+    Counts are merged before and after one shuffle and spill to disk, so an exact count needs no
+    more memory than a sketch.  Rows with a NULL key part are left out."""
+    counts = df.where(F.col(a).isNotNull() & F.col(b).isNotNull()).groupBy(a, b).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n").alias("total"))  # one row
+    frequent = counts.join(F.broadcast(total), F.col("n") > F.lit(share) * F.col("total"))
+    return frequent.select(a, b, F.col("n").alias("plays_estimate"))

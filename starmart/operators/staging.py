@@ -73,14 +73,15 @@ def classify_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
     )
     blank = F.regexp_like(line, F.lit(r"^\s*$"))
     one_object = (
-        F.col("_wrapped").isNotNull() & F.col("_listed").isNotNull() & F.startswith(F.ltrim(line), F.lit("{"))
+        F.col("_wrapped").isNotNull() & F.col("_listed").isNotNull() & F.regexp_like(line, F.lit(r"^[ \t\r\n]*\{"))
     )
-    # read every path once: its text, and for double columns its JSON type and value
+    # read every path once: its text, and for numeric columns its JSON type and double value
     extracted = []
     for i, (name, path) in enumerate(zip(LOG_COLUMNS, paths)):
         extracted.append(_value(path, "string").alias(f"_t{i}"))
-        if isinstance(types[name], T.DoubleType):
+        if not isinstance(types[name], T.StringType):
             extracted.append(F.expr(f"schema_of_variant(variant_get(_v, {_sql_literal(path)}))").alias(f"_k{i}"))
+        if isinstance(types[name], T.DoubleType):
             extracted.append(_value(path, "double").alias(f"_d{i}"))
     parsed = parsed.select("file_path", "line_no", "line", one_object.alias("_one"), *extracted)
     one_object = F.col("_one")
@@ -89,7 +90,8 @@ def classify_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
         t = types[name]
         text = F.col(f"_t{i}")
         if isinstance(t, T.IntegerType):
-            as_int = F.when(F.regexp_like(text, F.lit(_INT_TEXT)), F.expr(f"try_cast(_t{i} AS INT)"))
+            whole = F.col(f"_k{i}").isin("BIGINT", "STRING") & F.regexp_like(text, F.lit(_INT_TEXT))
+            as_int = F.when(whole, F.expr(f"try_cast(_t{i} AS INT)"))
             bad = text.isNotNull() & (text != "") & as_int.isNull()
             values.append(as_int.alias(name))
         elif isinstance(t, T.DoubleType):
@@ -191,7 +193,7 @@ def _as_int(v, key):
 
 
 def _as_double(v, key):
-    if v is None:
+    if v is None or v == "":
         return None
     if isinstance(v, bool) or not isinstance(v, (int, float)):
         raise _Rejected(f"bad value for {key}")
@@ -200,37 +202,34 @@ def _as_double(v, key):
 
 def _as_string(v, key):
     if v is None or isinstance(v, str):
+        (v or "").encode()  # half of a surrogate pair is no text
         return v
     raise _Rejected(f"bad value for {key}")
 
 
 def parse_song_body(body: str) -> list[dict]:
-    """The song records of one file, or ``_Rejected`` if any part of the file is unusable."""
+    """The song records of one file, or ``_Rejected`` if any part of the file is unusable: first
+    for text that is not JSON objects, then for values of a wrong kind, then for missing ones."""
     decoder = json.JSONDecoder(parse_constant=_reject_constant)
-    pos, end, records = 0, len(body), []
-    while True:
-        pos = _WS.match(body, pos).end()
-        if pos >= end:
-            break
+    pos, objects = _WS.match(body).end(), []
+    while pos < len(body):
         try:
             obj, pos = decoder.raw_decode(body, pos)
         except json.JSONDecodeError as exc:
             raise _Rejected(f"invalid JSON at character {exc.pos}") from None
         if not isinstance(obj, dict):
             raise _Rejected("value is not a JSON object")
-        row = {}
-        for k in _SONG_INTS:
-            row[k] = _as_int(obj.get(k), k)
-        for k in _SONG_DOUBLES:
-            row[k] = _as_double(obj.get(k), k)
-        for k in _SONG_STRINGS:
-            row[k] = _as_string(obj.get(k), k)
+        objects.append(obj)
+        pos = _WS.match(body, pos).end()
+    if not objects:
+        raise _Rejected("no JSON object")
+    readers = {**dict.fromkeys(_SONG_INTS, _as_int), **dict.fromkeys(_SONG_DOUBLES, _as_double),
+               **dict.fromkeys(_SONG_STRINGS, _as_string)}
+    records = [{k: read(obj.get(k), k) for k, read in readers.items()} for obj in objects]
+    for row in records:
         missing = [k for k in STAGING_SONGS.required if row[k] is None]
         if missing:
             raise _Rejected("missing " + ", ".join(missing))
-        records.append(row)
-    if not records:
-        raise _Rejected("no JSON object")
     return records
 
 
@@ -240,10 +239,11 @@ def _parse_song_bodies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         out = []
         for path, body in zip(pdf["file_path"], pdf["body"]):
             try:
-                for i, rec in enumerate(parse_song_body(body if body is not None else "")):
+                for i, rec in enumerate(parse_song_body(body or "")):
                     out.append({"file_path": path, "object_no": i, "reason": None, **rec})
-            except (_Rejected, RecursionError) as exc:
-                out.append({"file_path": path, "object_no": None, "reason": str(exc)})
+            except (ValueError, OverflowError, RecursionError) as exc:
+                reason = str(exc) if isinstance(exc, _Rejected) else f"unreadable value: {type(exc).__name__}"
+                out.append({"file_path": path, "object_no": None, "reason": reason})
         frame = pd.DataFrame(out, columns=cols, dtype=object)
         yield frame.where(frame.notna(), None)
 

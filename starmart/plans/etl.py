@@ -135,10 +135,13 @@ def build_star_schema(wh, events: DataFrame, catalog: DataFrame, run: str = "")
 
 
 def run_full_etl(wh, log_root: str, paths: DataFrame, song_root: str, run: str = "") -> None:
+    """Stage both inputs and build the star; the seven tables are then views of their names."""
     ensure_tables(wh)
     stage_event_log(wh, log_root, paths, run)
     stage_song_catalog(wh, song_root, run)
     build_star_schema(wh, wh.read("staging_events"), wh.read("staging_songs"), run)
+    for table in ALL_TABLES:
+        wh.read(table).createOrReplaceTempView(table)
 
 
 def table_counts(wh, tables: Iterable[str] = ALL_TABLES) -> DataFrame:
@@ -160,24 +163,28 @@ def _batch_label(paths: list[str]) -> str:
 def load_new_files(wh, log_root: str, offered: list[str], paths: list[str]) -> int:
     """Stage the offered log files (paths relative to ``log_root``) not loaded before.
 
-    The files of one call are staged and recorded under a label derived from their paths, so
-    a call stopped halfway and repeated does not stage them twice.  Returns the number of
-    newly staged files."""
+    The list of new files is committed before any of their lines.  A call that stops halfway is
+    finished by the next one, whatever files that one is offered, so every file is staged exactly
+    once.  Returns the number of newly listed files."""
     spark = wh.spark
-    known = {r["file_path"] for r in wh.read("loaded_log_files").where(
-        F.col("file_path").isin(list(offered))).collect()} if offered else set()
-    new = sorted(set(offered) - known)
-    if not new:
-        return 0
-    label = _batch_label(new)
-    base = log_root.rstrip("/")
-    lines = read_lines_of(spark, base, new)
-    stage_log_lines(wh, lines, paths, run=label)
-    files = spark.createDataFrame([(p,) for p in new], "file_path string")
-    wh.append("loaded_log_files", files, _step(label, "loaded_log_files"), guarded=False, skip_if_committed=True)
+    _finish_claimed_files(wh, log_root, paths)
+    listed = spark.createDataFrame([(p,) for p in offered], "file_path string").distinct()
+    new = [r["file_path"] for r in listed.join(wh.read("loaded_log_files"), "file_path", "left_anti").collect()]
+    if new:
+        files = spark.createDataFrame([(p,) for p in new], "file_path string")
+        wh.append("loaded_log_files", files, _batch_label(new), guarded=False)
+        _finish_claimed_files(wh, log_root, paths)
     return len(new)
 
 
+def _finish_claimed_files(wh, log_root: str, paths: list[str]) -> None:
+    """Stage the files of every listed batch whose lines are not all committed."""
+    for c in wh.batches("loaded_log_files"):
+        if not skip_all(wh, c.label, ["staging_events", "quarantine_log_lines"]):
+            files = [r["file_path"] for r in wh.read_batch("loaded_log_files", c).collect()]
+            stage_log_lines(wh, read_lines_of(wh.spark, log_root.rstrip("/"), files), paths, run=c.label)
+
+
 def read_lines_of(spark: SparkSession, root: str, relative_paths: list[str]) -> DataFrame:
     """Lines of the listed files below ``root`` (same numbering as ``read_lines``)."""
     return read_lines(spark, root, files=relative_paths)

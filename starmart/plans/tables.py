@@ -34,14 +34,14 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     return etl.appended_counts(spark, counts)
 
 
-def surrogate_keys(spark: SparkSession, root: str, split_at: str = "2026-01-01 00:00:00") -> DataFrame:
-    """The fact appended in two batches (plays before ``split_at``, then the rest); every row
-    with its batch number and its generated songplay_id."""
+def surrogate_keys(spark: SparkSession, root: str, month: str = "2025-12") -> DataFrame:
+    """The fact appended in two batches (plays of ``month``, then all others, those without a
+    time included); every row with its batch number and its generated songplay_id."""
     wh = _warehouse(spark, "keys")
     fact = star.songplays_rows(listen_events(spark, root), catalog_songs(spark, root))
-    cut = F.lit(split_at).cast("timestamp_ntz")
-    wh.append("songplays", fact.where(F.col("start_time") < cut), "batch-1", id_column="songplay_id")
-    wh.append("songplays", fact.where(~(F.col("start_time") < cut)), "batch-2", id_column="songplay_id")
+    in_month = F.coalesce(F.startswith(F.col("start_time").cast("string"), F.lit(f"{month}-")), F.lit(False))
+    for label, rows in (("batch-1", fact.where(in_month)), ("batch-2", fact.where(~in_month))):
+        wh.append("songplays", rows, label, id_column="songplay_id", guarded=False)
     parts = [
         wh.spark.read.schema(SONGPLAYS.schema).parquet(f"{wh.root}/songplays/{c.batch}").withColumn(
             "batch", F.lit(i + 1)
@@ -54,10 +54,11 @@ def surrogate_keys(spark: SparkSession, root: str, split_at: str = "2026-01-01 0
 
 def write_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str) -> DataFrame:
     """Write ``df`` as a catalog table hash-bucketed and sorted by ``key``; returns the table.
+    Rows are dealt by the key first, so each bucket is one file.
 
     Two tables bucketed by the same key into the same number of buckets join, and aggregate on
     that key, without moving rows."""
-    df.write.bucketBy(buckets, key).sortBy(key).option("path", path).mode("errorifexists").saveAsTable(table)
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).mode("errorifexists").saveAsTable(table)
     return df.sparkSession.table(table)
 
 

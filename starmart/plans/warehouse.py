@@ -14,6 +14,7 @@ already committed for that table is skipped.  One writer at a time is assumed.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from dataclasses import dataclass
@@ -56,7 +57,9 @@ class Commit:
 
 
 def _safe(label: str) -> str:
-    return _SAFE.sub("_", label).replace(_SEP, "_")
+    """The label as part of a file name; one that had to be changed gets a hash of the original."""
+    plain = re.sub("_+", "_", _SAFE.sub("_", label))
+    return plain if plain == label else f"{plain.strip('_')}-{hashlib.sha1(label.encode()).hexdigest()[:12]}"
 
 
 class Warehouse:
@@ -84,8 +87,7 @@ class Warehouse:
         seq = max((c.seq for c in self.commits()), default=0) + 1
         c = Commit(seq, op, table, _safe(label), batch, rows, id_start, id_end)
         self._fs.mkdirs(self._Path(self._ledger))
-        if not self._fs.createNewFile(self._Path(f"{self._ledger}/{c.name()}")):
-            raise RuntimeError(f"commit {seq} already exists; is another writer running?")
+        self._fs.createNewFile(self._Path(f"{self._ledger}/{c.name()}"))
         return c
 
     def _live(self, table: str) -> list[Commit]:
@@ -143,6 +145,9 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_batch(self, table: str, commit: Commit) -> DataFrame:
+        return self.spark.read.schema(self.specs[table].schema).parquet(f"{self.root}/{table}/{commit.batch}")
+
     def row_count(self, table: str) -> int:
         return sum(c.rows for c in self.batches(table))
 

@@ -2,27 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are designed around.  Adaptive execution re-plans joins from runtime sizes
-# (broadcasting only sides measured under the threshold), splits skewed join partitions and
-# coalesces small shuffle partitions.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.ansi.enabled": "true",
-}
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage.  When it is unset, as in a local test
-    session, a fresh folder is made and registered as the checkpoint directory.
+    On a cluster this must be set to shared storage, and a missing setting is an error.  A session
+    that runs in one process, as in tests, gets a fresh local folder instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -31,6 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
+    if not configured and not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="starmart-checkpoints-")
     sc.setCheckpointDir(configured)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import etl
 from starmart.session import scratch_path
-from tests_fixture_data import catalog_rows, event_rows
+from test_fixture import _catalog as catalog_rows, _events as event_rows
 
 
 def _wh(spark):
