@@ -58,14 +58,15 @@ def _value(path: str, as_type: str | None = None) -> Column:
 def classify_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
     """Each line with its outcome, reason and typed values.
 
-    Output: file_path, line_no, outcome, reason, then the 18 loaded columns (NULL unless the
-    line is loaded)."""
+    Output: the columns of ``lines`` (``line`` and what tells where it is from), outcome, reason,
+    then the 18 loaded columns (NULL unless the line is loaded)."""
+    origin = lines.columns
     if len(paths) != len(LOG_COLUMNS):
         raise ValueError(f"the JSON path list must hold {len(LOG_COLUMNS)} paths, found {len(paths)}")
     types = {f.name: f.dataType for f in STAGING_EVENTS.schema.fields}
     line = F.col("line")
     parsed = lines.select(
-        "file_path", "line_no", "line",
+        *origin,
         F.expr("try_parse_json('{\"k\":' || line || '}')").alias("_wrapped"),
         F.expr("try_parse_json('[' || line || ']')").alias("_listed"),
     ).select(
@@ -83,7 +84,7 @@ def classify_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
             extracted.append(F.expr(f"schema_of_variant(variant_get(_v, {_sql_literal(path)}))").alias(f"_k{i}"))
         if isinstance(types[name], T.DoubleType):
             extracted.append(_value(path, "double").alias(f"_d{i}"))
-    parsed = parsed.select("file_path", "line_no", "line", one_object.alias("_one"), *extracted)
+    parsed = parsed.select(*origin, one_object.alias("_one"), *extracted)
     one_object = F.col("_one")
     values, problems = [], []
     for i, name in enumerate(LOG_COLUMNS):
@@ -116,14 +117,14 @@ def classify_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
         .otherwise(F.lit(LOADED))
     )
     classified = parsed.select(
-        "file_path", "line_no", "line",
+        *origin,
         outcome.alias("outcome"),
         F.when(~blank, reason).alias("reason"),
         *values,
     )
     loaded = F.col("outcome") == LOADED
     return classified.select(
-        "file_path", "line_no", "line", "outcome",
+        *origin, "outcome",
         F.when(F.col("outcome") == QUARANTINED, F.col("reason")).alias("reason"),
         *[F.when(loaded, F.col(c)).alias(c) for c in LOG_COLUMNS],
     )

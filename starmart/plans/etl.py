@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from starmart.operators import staging, star
 from starmart.schemas import STAR_TABLES, TableSpec
 from starmart.session import checkpoint_root
-from starmart.sources.raw_files import read_lines, read_whole_files
+from starmart.sources.raw_files import in_reading_order, number_lines, read_whole_files, scan_lines
 
 QUARANTINE_LINES = TableSpec(
     "quarantine_log_lines",
@@ -75,14 +75,18 @@ def _step(run: str, name: str) -> str:
     return f"{run}-{name}" if run else name
 
 
-def stage_log_lines(wh, lines: DataFrame, paths: list[str], run: str = "") -> None:
-    """Classify lines, append loadable ones to staging_events and bad ones to quarantine."""
+def stage_log_lines(wh, tagged: DataFrame, log_root: str, paths: list[str], run: str = "") -> None:
+    """Classify lines, append loadable ones to staging_events and bad ones to quarantine.
+
+    Lines are parsed once.  Only quarantined ones need their numbers, so no other line is joined or
+    shuffled."""
     checkpoint_root(wh.spark)
-    classified = staging.classify_log_lines(lines, paths).checkpoint(eager=True)
+    classified = staging.classify_log_lines(in_reading_order(tagged), paths).checkpoint(eager=True)
     skip = bool(run)
     wh.append("staging_events", staging.loaded_log_rows(classified), _step(run, "staging_events"),
-              id_column="event_id", guarded=False, skip_if_committed=skip)
-    wh.append("quarantine_log_lines", staging.quarantined_log_lines(classified),
+              id_column="event_id", guarded=False, skip_if_committed=skip, stable=True)
+    bad = classified.where(F.col("outcome") == staging.QUARANTINED)
+    wh.append("quarantine_log_lines", number_lines(classified, log_root, bad),
               _step(run, "quarantine_log_lines"), guarded=False, skip_if_committed=skip)
 
 
@@ -90,7 +94,7 @@ def stage_event_log(wh, log_root: str, paths: DataFrame, run: str = "") -> None:
     """Stage every log file below ``log_root``, at any folder depth."""
     if skip_all(wh, run, ["staging_events", "quarantine_log_lines"]):
         return
-    stage_log_lines(wh, read_lines(wh.spark, log_root), staging.json_paths(paths), run)
+    stage_log_lines(wh, scan_lines(wh.spark, log_root), log_root, staging.json_paths(paths), run)
 
 
 def stage_song_catalog(wh, song_root: str, run: str = "") -> None:
@@ -182,9 +186,4 @@ def _finish_claimed_files(wh, log_root: str, paths: list[str]) -> None:
     for c in wh.batches("loaded_log_files"):
         if not skip_all(wh, c.label, ["staging_events", "quarantine_log_lines"]):
             files = [r["file_path"] for r in wh.read_batch("loaded_log_files", c).collect()]
-            stage_log_lines(wh, read_lines_of(wh.spark, log_root.rstrip("/"), files), paths, run=c.label)
-
-
-def read_lines_of(spark: SparkSession, root: str, relative_paths: list[str]) -> DataFrame:
-    """Lines of the listed files below ``root`` (same numbering as ``read_lines``)."""
-    return read_lines(spark, root, files=relative_paths)
+            stage_log_lines(wh, scan_lines(wh.spark, log_root, files=files), log_root, paths, run=c.label)

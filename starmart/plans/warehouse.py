@@ -165,10 +165,11 @@ class Warehouse:
         return self._commit("replace", table, label, batch, n)
 
     def append(self, table: str, rows: DataFrame, label: str = "", id_column: str | None = None,
-               guarded: bool = True, skip_if_committed: bool = False) -> Commit | None:
+               guarded: bool = True, skip_if_committed: bool = False, stable: bool = False) -> Commit | None:
         """Append ``rows`` (in any column order) as one committed batch.
 
-        ``id_column`` is generated densely from the table's next free id.  With ``guarded`` the
+        ``id_column`` is generated densely from the table's next free id; ``stable`` says that the
+        rows come from a checkpoint, so that numbering them needs no other one.  With ``guarded`` the
         write fails, and commits nothing, at the first required-column or byte-limit violation.
         With ``skip_if_committed`` a label already committed to the table is not written again.
         """
@@ -180,7 +181,8 @@ class Warehouse:
         start = -1
         if id_column is not None:
             start = self.next_id(table)
-            rows = with_dense_ids(rows.drop(id_column) if id_column in rows.columns else rows, id_column, start)
+            rows = rows.drop(id_column) if id_column in rows.columns else rows
+            rows = with_dense_ids(rows, id_column, start, materialize=not stable)
         rows = rows.select(*spec.columns)
         if guarded:
             rows = guard(rows, spec)
