@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import checkpoint_root
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row ``(node, component)`` per node with an edge to another node.
@@ -15,6 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest node in sight, which turns each component into a star in about log(n) steps.  A step
     is two joins on the node, so a node with very many neighbours is split like any skewed join.
     """
+    checkpoint_root(edges.sparkSession)
     links = (
         edges.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
