@@ -183,7 +183,8 @@ def load_new_files(wh, log_root: str, offered: list[str], paths: list[str]) -> i
 
 def _finish_claimed_files(wh, log_root: str, paths: list[str]) -> None:
     """Stage the files of every listed batch whose lines are not all committed."""
+    finished = {c.label for c in wh.batches("quarantine_log_lines")}  # the last table a step commits
     for c in wh.batches("loaded_log_files"):
-        if not skip_all(wh, c.label, ["staging_events", "quarantine_log_lines"]):
+        if _step(c.label, "quarantine_log_lines") not in finished:
             files = [r["file_path"] for r in wh.read_batch("loaded_log_files", c).collect()]
             stage_log_lines(wh, scan_lines(wh.spark, log_root, files=files), log_root, paths, run=c.label)
