@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.session import checkpoint_root
 
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row ``(node, component)`` per node with an edge to another node.
 
