@@ -97,9 +97,7 @@ def classify_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
             values.append(as_int.alias(name))
         elif isinstance(t, T.DoubleType):
             kind = F.col(f"_k{i}")
-            numeric = F.lit(False)
-            for n in _NUMERIC_TYPES:
-                numeric = numeric | F.startswith(kind, F.lit(n))
+            numeric = F.regexp_like(kind, F.lit(f"^({'|'.join(_NUMERIC_TYPES)})"))
             bad = text.isNotNull() & (text != "") & ~numeric
             values.append(F.when(numeric, F.col(f"_d{i}")).alias(name))
         else:
