@@ -1,5 +1,5 @@
-"""Graph and similarity operators: weighted PageRank by power iteration, and audience
-similarity by an exact set join on the rarest members.
+"""Graph and similarity operators: weighted PageRank by power iteration, connected components,
+and similarity or overlap of audiences by exact set joins on the rarest members.
 
 PageRank keeps ranks as a DataFrame: each iteration joins ranks to the (normalized) edges,
 sums contributions per target and spreads the rank of nodes without out-edges evenly.  Only two
@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.topk import top_k_per_group
 from starmart.session import checkpoint_root
 
+HUBS = 64  # items with the most members, compared with all others first
+
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
              max_iter: int = 200, checkpoint_every: int = 10) -> DataFrame:
@@ -75,3 +78,93 @@ def similar_pairs(members: DataFrame, item: str, member: str, min_members: int,
     )
     jaccard = F.col("inter") / (F.col("sa") + F.col("sb") - F.col("inter"))
     return inter.select("ia", "ib", jaccard.alias("jaccard")).where(F.col("jaccard") >= threshold)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """One row ``(node, component)`` per node with an edge to another node.
+
+    ``edges`` has two columns ``a`` and ``b`` of one sortable type.  ``component`` is the smallest node
+    reachable.  Each step links every node's larger neighbours, then its smaller ones, to the
+    smallest node in sight, which turns each component into a star in about log(n) steps.  A step
+    is two joins on the node, so a node with very many neighbours is split like any skewed join.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = (
+        edges.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+        .distinct()
+        .checkpoint()
+    )
+    seen = _digest(links)
+    while seen[0]:
+        both = links.union(links.select("lo", "hi")).toDF("node", "other")
+        least = both.groupBy("node").agg(F.min("other").alias("least"))
+        least = least.select("node", F.least("node", "least").alias("least"))
+        larger = (
+            both.where("other > node")
+            .join(least, "node")
+            .select(F.col("other").alias("hi"), F.col("least").alias("lo"))
+            .distinct()
+            .checkpoint()
+        )
+        least = larger.groupBy("hi").agg(F.min("lo").alias("least"))
+        moved = larger.join(least, "hi").where("lo != least")
+        links = (
+            moved.select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
+            .union(least.select("hi", "least"))
+            .distinct()
+            .checkpoint()
+        )
+        before, seen = seen, _digest(links)
+        if before == seen:
+            break
+    return links.toDF("node", "component")
+
+
+def _digest(links: DataFrame) -> tuple:
+    """Count and order-free checksum of the links, to tell when a step changed nothing."""
+    sums = F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))
+    return tuple(links.agg(F.count("*"), sums).first())
+
+
+def overlap_components(members: DataFrame, item: str, member: str, shared: int, hubs: int = HUBS) -> DataFrame:
+    """``(item, component)``: items are linked when at least ``shared`` distinct members belong to both.
+
+    ``component`` is the smallest item reachable.  Null members do not count; an item without links
+    is its own component.
+
+    Every item is first compared with the few largest ones, which joins most items into one large
+    component.  Links within it cannot change the result, so only items outside it are compared with
+    the rest: two items that share enough members also share one besides the ``shared - 1`` most
+    frequent members of either, so only the others select candidates, and these are counted exactly.
+    """
+    checkpoint_root(members.sparkSession)
+    rows = members.select(F.col(item).alias("i"), F.col(member).alias("m")).distinct().checkpoint()
+    pairs = rows.dropna()
+    sizes = pairs.groupBy("i").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= shared)
+    pairs = pairs.join(sizes.select("i"), "i", "left_semi").checkpoint()
+    largest = sizes.orderBy(F.desc("size"), "i").limit(hubs).select("i")
+    centres = pairs.join(F.broadcast(largest), "i", "left_semi").select("m", F.col("i").alias("hub"))
+    near = pairs.join(centres, "m").where("i != hub").groupBy("i", "hub").count().where(F.col("count") >= shared)
+    near = near.select(F.col("i").alias("a"), F.col("hub").alias("b")).checkpoint()
+    groups = connected_components(near)
+
+    main = groups.groupBy("component").count().orderBy(F.desc("count"), "component").limit(1)
+    inside = groups.join(F.broadcast(main.select("component")), "component", "left_semi")
+    outside = pairs.join(inside.withColumnRenamed("node", "i"), "i", "left_anti")
+    often = pairs.groupBy("m").agg(F.count(F.lit(1)).alias("often"))
+    ranked = outside.join(often, "m")
+    common = top_k_per_group(ranked, ["i"], [F.desc("often"), F.desc("m")], ["m"], shared - 1).select("i", "m")
+    rare = outside.join(common, ["i", "m"], "left_anti")
+    of_item = groups.select(F.col("node").alias("other"), "component")
+    candidates = (
+        rare.join(pairs.select("m", F.col("i").alias("other")), "m").where("i != other").select("i", "other").distinct()
+        .join(of_item, "other", "left").withColumnRenamed("component", "there")
+        .join(of_item.withColumnRenamed("other", "i"), "i", "left")
+        .where(~F.coalesce(F.col("there") == F.col("component"), F.lit(False))).select("i", "other")
+    )
+    both = candidates.join(outside, "i").join(pairs.withColumnRenamed("i", "other"), ["other", "m"])
+    far = both.groupBy("i", "other").count().where(F.col("count") >= shared)
+    groups = connected_components(near.union(far.select("i", "other")))
+    items = rows.select("i").distinct().join(groups.withColumnRenamed("node", "i"), "i", "left")
+    return items.select(F.col("i").alias(item), F.coalesce("component", "i").alias("component"))

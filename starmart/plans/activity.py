@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.text import SQL_SECONDS_SUM
-from starmart.operators import activity
+from starmart.operators import activity, concurrency
 from starmart.plans import sql
+from starmart.schemas import LOG_COLUMNS
 from starmart.sources.tables import listen_events
 
 D = sql.UTC_DATE
@@ -213,3 +214,20 @@ SELECT co.cohort_month, act.active_month, count(*) AS active_users, sz.cohort_si
 FROM act JOIN co ON act.user_id = co.user_id JOIN sz ON sz.cohort_month = co.cohort_month
 GROUP BY co.cohort_month, act.active_month, sz.cohort_size
 """
+
+
+def peak_concurrent_plays(spark: SparkSession, root: str) -> DataFrame:
+    """The most songs playing at one moment of each day, and when that was first reached."""
+    peaks = concurrency.peak_per_day(concurrency.play_spans(listen_events(spark, root)))
+    return peaks.withColumnRenamed("peak", "peak_plays")
+
+
+PEAK_CONCURRENT_PLAYS_SQL = f"""
+WITH plays AS (SELECT DISTINCT {", ".join(LOG_COLUMNS)} FROM ({sql.PLAYS}) WHERE length > 0 AND NOT isnan(length)),
+     steps AS (SELECT ts AS t, 1 AS change FROM plays UNION ALL SELECT ts + 1000 * length, -1 FROM plays
+               UNION ALL SELECT floor(ts / 86400000) * 86400000, 0 FROM plays),
+     running AS (SELECT t, sum(sum(change)) OVER (ORDER BY t) AS n FROM steps GROUP BY t),
+     days AS (SELECT DISTINCT {D} AS day FROM plays)
+SELECT {_ts_of("t")}::DATE AS day, CAST(max(n) AS BIGINT) AS peak_plays, {_ts_of("arg_max(t, (n, -t))")} AS peak_at
+FROM running WHERE {_ts_of("t")}::DATE IN (SELECT day FROM days) GROUP BY 1
+"""

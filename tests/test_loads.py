@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators import activity, graph, models, staging
+from starmart.operators import activity, concurrency, graph, models, staging
 from starmart.plans import advanced, etl, tables
 from starmart.schemas import LOG_COLUMNS
 from starmart.session import scratch_path
@@ -116,6 +116,29 @@ def test_similar_pairs_equal_all_pairs(spark):
     assert {(r["ia"], r["ib"]) for r in found.collect()} == want
 
 
+@pytest.mark.parametrize("hubs", [1, 3])
+def test_overlap_components_equal_all_pairs(spark, hubs):
+    sets = {i: {0, 1, 2} | {10 * (i // 4) + k for k in range(i % 7)} for i in range(1, 60)}
+    rows = [(i, m) for i, s in sets.items() for m in s] + [(99, None)]
+    found = graph.overlap_components(spark.createDataFrame(rows, "item long, member long"), "item", "member", 5, hubs)
+    want = {i: i for i in [*sets, 99]}
+    for _ in sets:
+        for a in sets:
+            want[a] = min(want[b] for b in sets if a == b or len(sets[a] & sets[b]) >= 5)
+    assert {r["item"]: r["component"] for r in found.collect()} == want
+
+
+def test_peak_counts_spans_that_began_a_day_earlier(spark):
+    day = 86_400_000.0
+    spans = [(day - 10, day + 50), (day - 5, day + 20), (day + 20, day + 30), (3 * day + 7, 3 * day + 7.5)]
+    found = concurrency.peak_per_day(spark.createDataFrame(spans, "start double, end double")).orderBy("day").collect()
+    assert [(str(r["day"]), r["peak"], str(r["peak_at"])) for r in found] == [
+        ("1970-01-01", 2, "1970-01-01 23:59:59.995000"),
+        ("1970-01-02", 2, "1970-01-02 00:00:00"),
+        ("1970-01-04", 1, "1970-01-04 00:00:00.007000"),
+    ]
+
+
 def test_unconverged_ranks_are_an_error(spark):
     nodes = spark.createDataFrame([(1,), (2,), (3,)], "id long")
     edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (3, 1, 1.0), (1, 3, 1.0)], "src long, dst long, weight double")
