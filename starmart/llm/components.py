@@ -1,59 +1,8 @@
-"""Connected components of a graph given as a table of edges."""
+"""Few edges that stand for many links between the members of a block."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from starmart.session import checkpoint_root
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """One row ``(node, component)`` per node with an edge to another node.
-
-    ``edges`` has two bigint columns ``a`` and ``b``.  ``component`` is the smallest node
-    reachable.  Each step links every node's larger neighbours, then its smaller ones, to the
-    smallest node in sight, which turns each component into a star in about log(n) steps.  A step
-    is two joins on the node, so a node with very many neighbours is split like any skewed join.
-    """
-    checkpoint_root(edges.sparkSession)
-    links = (
-        edges.where(F.col("a") != F.col("b"))
-        .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
-        .distinct()
-        .checkpoint()
-    )
-    seen = _digest(links)
-    while seen[0]:
-        both = links.union(links.select("lo", "hi")).toDF("node", "other")
-        least = both.groupBy("node").agg(F.min("other").alias("least"))
-        least = least.select("node", F.least("node", "least").alias("least"))
-        larger = (
-            both.where("other > node")
-            .join(least, "node")
-            .select(F.col("other").alias("hi"), F.col("least").alias("lo"))
-            .distinct()
-            .checkpoint()
-        )
-        least = larger.groupBy("hi").agg(F.min("lo").alias("least"))
-        moved = larger.join(least, "hi").where("lo != least")
-        links = (
-            moved.select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
-            .union(least.select("hi", "least"))
-            .distinct()
-            .checkpoint()
-        )
-        before, seen = seen, _digest(links)
-        if before == seen:
-            break
-    return links.toDF("node", "component")
-
-
-def _digest(links: DataFrame) -> tuple:
-    """Count and order-free checksum of the links, to tell when a step changed nothing."""
-    sums = F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))
-    return tuple(links.agg(F.count("*"), sums).first())
 
 
 def star_edges(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -19,8 +19,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.components import connected_components, star_edges
+from starmart.llm.components import star_edges
 from starmart.llm.frames import packed, saved, unpacked
+from starmart.operators.graph import connected_components
 
 SHINGLE = 3
 MAX_BITS = 3

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.components import connected_components
 from starmart.llm.frames import ascii_lower, packed, saved, unpacked
+from starmart.operators.graph import connected_components
 
 # (verdict, host, path): holds for the host and its subdomains where the path starts so.
 RULES = [

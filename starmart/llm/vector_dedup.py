@@ -16,8 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.components import connected_components, star_edges
+from starmart.llm.components import star_edges
 from starmart.llm.frames import packed, saved, unpacked
+from starmart.operators.graph import connected_components
 
 MIN_COSINE = 0.9
 CENTRES = 256  # drawn from all vectors to order them; any choice gives the same links
