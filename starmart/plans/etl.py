@@ -6,7 +6,9 @@ incrementally.  Each job works on a ``Warehouse`` (a folder of committed tables)
 * ``stage_song_catalog`` raw song files -> staging_songs, bad files -> quarantine_song_files
 * ``build_star_schema`` staged rows -> songplays, users, songs, artists, time (guarded appends)
 * ``run_full_etl``      stage both inputs, then build; nothing is reset, every run appends
-* ``load_new_log_days`` stage log files batch by batch, each file exactly once
+* ``load_new_files``    stage log files batch by batch, each file exactly once
+* ``load_new_songs``    the same for song files
+* ``update_star``       bring the star tables up to date with all staged batches
 
 Jobs that take a ``run`` label skip any step already committed under that label, so a run
 stopped at any point can be started again with the same label and finishes with the tables an
@@ -16,7 +18,7 @@ uninterrupted run leaves; a new label appends again, as a plain rerun does.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,11 +41,13 @@ QUARANTINE_SONGS = TableSpec(
 LOADED_LOG_FILES = TableSpec(
     "loaded_log_files", T.StructType([T.StructField("file_path", T.StringType())])
 )
-ETL_SPECS = {s.name: s for s in (QUARANTINE_LINES, QUARANTINE_SONGS, LOADED_LOG_FILES)}
+LOADED_SONG_FILES = TableSpec("loaded_song_files", LOADED_LOG_FILES.schema)
+ETL_SPECS = {s.name: s for s in (QUARANTINE_LINES, QUARANTINE_SONGS, LOADED_LOG_FILES, LOADED_SONG_FILES)}
 
 STAGING_TABLES = ["staging_events", "staging_songs"]
 STAR_ORDER = ["songplays", "users", "songs", "artists", "time"]
 ALL_TABLES = STAGING_TABLES + STAR_ORDER
+LISTENER_TABLES = ["staging_events", "users", "songplays"]
 
 # Drop order puts the fact before its dimensions; create order puts it after them.
 DROP_ORDER = ["staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time"]
@@ -97,12 +101,12 @@ def stage_event_log(wh, log_root: str, paths: DataFrame, run: str = "") -> None:
     stage_log_lines(wh, scan_lines(wh.spark, log_root), log_root, staging.json_paths(paths), run)
 
 
-def stage_song_catalog(wh, song_root: str, run: str = "") -> None:
-    """Stage every song file below ``song_root``, at any folder depth."""
+def stage_song_catalog(wh, song_root: str, run: str = "", files: list[str] | None = None) -> None:
+    """Stage every song file below ``song_root``, at any folder depth, or only ``files`` there."""
     if skip_all(wh, run, ["staging_songs", "quarantine_song_files"]):
         return
     checkpoint_root(wh.spark)
-    parsed = staging.parse_song_files(read_whole_files(wh.spark, song_root)).checkpoint(eager=True)
+    parsed = staging.parse_song_files(read_whole_files(wh.spark, song_root, files=files)).checkpoint(eager=True)
     skip = bool(run)
     wh.append("staging_songs", staging.staged_songs(parsed), _step(run, "staging_songs"),
               guarded=False, skip_if_committed=skip)
@@ -170,21 +174,78 @@ def load_new_files(wh, log_root: str, offered: list[str], paths: list[str]) -> i
     The list of new files is committed before any of their lines.  A call that stops halfway is
     finished by the next one, whatever files that one is offered, so every file is staged exactly
     once.  Returns the number of newly listed files."""
-    spark = wh.spark
-    _finish_claimed_files(wh, log_root, paths)
-    listed = spark.createDataFrame([(p,) for p in offered], "file_path string").distinct()
-    new = [r["file_path"] for r in listed.join(wh.read("loaded_log_files"), "file_path", "left_anti").collect()]
+    def stage(label: str, files: list[str]) -> None:
+        stage_log_lines(wh, scan_lines(wh.spark, log_root, files=files), log_root, paths, run=label)
+
+    return _load_once(wh, "loaded_log_files", "quarantine_log_lines", offered, stage)
+
+
+def load_new_songs(wh, song_root: str, offered: list[str]) -> int:
+    """Stage the offered song files not loaded before, exactly once, as ``load_new_files`` does."""
+    def stage(label: str, files: list[str]) -> None:
+        stage_song_catalog(wh, song_root, label, files)
+
+    return _load_once(wh, "loaded_song_files", "quarantine_song_files", offered, stage)
+
+
+def _load_once(wh, listed: str, last: str, offered: list[str], stage: Callable[[str, list[str]], None]) -> int:
+    """``stage`` the offered files that table ``listed`` lacks; ``last`` is the table it commits last."""
+    def finish() -> None:
+        finished = {c.label for c in wh.batches(last)}
+        for c in wh.batches(listed):
+            if _step(c.label, last) not in finished:
+                stage(c.label, [r["file_path"] for r in wh.read_batches(listed, [c]).collect()])
+
+    finish()
+    files = wh.spark.createDataFrame([(p,) for p in offered], "file_path string").distinct()
+    new = [r["file_path"] for r in files.join(wh.read(listed), "file_path", "left_anti").collect()]
     if new:
-        files = spark.createDataFrame([(p,) for p in new], "file_path string")
-        wh.append("loaded_log_files", files, _batch_label(new), guarded=False)
-        _finish_claimed_files(wh, log_root, paths)
+        wh.append(listed, wh.spark.createDataFrame([(p,) for p in new], "file_path string"), _batch_label(new), guarded=False)
+        finish()
     return len(new)
 
 
-def _finish_claimed_files(wh, log_root: str, paths: list[str]) -> None:
-    """Stage the files of every listed batch whose lines are not all committed."""
-    finished = {c.label for c in wh.batches("quarantine_log_lines")}  # the last table a step commits
-    for c in wh.batches("loaded_log_files"):
-        if _step(c.label, "quarantine_log_lines") not in finished:
-            files = [r["file_path"] for r in wh.read_batch("loaded_log_files", c).collect()]
-            stage_log_lines(wh, scan_lines(wh.spark, log_root, files=files), log_root, paths, run=c.label)
+def update_star(wh) -> None:
+    """Add to the star tables what staged batches not yet in them bring.
+
+    Batches are taken in the order they were staged.  A batch of log lines is joined to the songs
+    staged before it and a batch of songs to the log lines staged before it, so each pair of a play
+    and a song enters the fact once, whichever came first.  Rows already present stay as they are, and
+    a stopped update goes on where it ended."""
+    logs, songs = wh.batches("staging_events"), wh.batches("staging_songs")
+    finished = {c.label for c in wh.batches("songplays")}
+    for c in sorted(logs + songs, key=lambda c: c.seq):
+        label = f"staged-{c.seq}"
+        if label in finished:
+            continue
+        in_log = c.table == "staging_events"
+        events = wh.read_batches("staging_events", [c] if in_log else [x for x in logs if x.seq < c.seq])
+        catalog = wh.read_batches("staging_songs", [x for x in songs if x.seq < c.seq] if in_log else [c])
+        built = star_builders(events, catalog)
+        for table in ("users", "time") if in_log else ("songs", "artists"):
+            columns = wh.specs[table].columns
+            new = built[table].select(*columns).subtract(wh.read(table).select(*columns))
+            wh.append(table, new, label, guarded=False, skip_if_committed=True)
+        wh.append("songplays", built["songplays"], label, id_column="songplay_id", guarded=False, skip_if_committed=True)
+
+
+# --- erasure -----------------------------------------------------------------------------
+
+def erase_listeners(wh, listeners: DataFrame) -> DataFrame:
+    """Remove every row of the listeners (column ``user_id``) from the tables that hold such rows.
+
+    Returns ``table_name``, ``rows_removed`` and ``rows_kept``.  Tables without such rows are not written
+    again.  Older copies are deleted too; if a table has copies that another run wrote, an error
+    names them after all tables are done, since only their owner may delete them."""
+    checkpoint_root(wh.spark)
+    gone = listeners.select("user_id").dropna().distinct().checkpoint()
+    counts, left = [], []
+    for table in LISTENER_TABLES:
+        rows, before = wh.read(table), wh.row_count(table)
+        if rows.join(gone, "user_id", "left_semi").limit(1).count():
+            wh.replace(table, rows.join(gone, "user_id", "left_anti"), guarded=False)
+        left += wh.delete_old_copies(table)
+        counts.append((table, before - wh.row_count(table), wh.row_count(table)))
+    if left:
+        raise RuntimeError(f"rows are erased from the tables, but these older copies must still be deleted: {left}")
+    return wh.spark.createDataFrame(counts, "table_name string, rows_removed bigint, rows_kept bigint")

@@ -34,6 +34,26 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     return etl.appended_counts(spark, counts)
 
 
+def erase_cancelled_listeners(spark: SparkSession, root: str) -> DataFrame:
+    """Write the three tables that hold listener data, then erase everyone who cancelled from them."""
+    wh = _warehouse(spark, "erasure")
+    events = listen_events(spark, root)
+    built = etl.star_builders(events, catalog_songs(spark, root))
+    wh.append("staging_events", events, guarded=False)
+    wh.append("users", built["users"], guarded=False)
+    wh.append("songplays", built["songplays"], id_column="songplay_id", guarded=False)
+    return etl.erase_listeners(wh, events.where(F.col("page") == "Cancellation Confirmation"))
+
+
+ERASE_CANCELLED_LISTENERS_SQL = f"""
+WITH gone AS (SELECT DISTINCT user_id FROM listen_events WHERE page = 'Cancellation Confirmation' AND user_id IS NOT NULL),
+     held AS (SELECT 'staging_events' AS table_name, user_id FROM listen_events
+              UNION ALL SELECT 'users', user_id FROM ({sql.USERS}) UNION ALL SELECT 'songplays', user_id FROM ({sql.FACT}))
+SELECT table_name, count(gone.user_id) AS rows_removed, count(*) - count(gone.user_id) AS rows_kept
+FROM held LEFT JOIN gone USING (user_id) GROUP BY table_name
+"""
+
+
 def surrogate_keys(spark: SparkSession, root: str, month: str = "2025-12") -> DataFrame:
     """The fact appended in two batches (plays of ``month``, then all others, those without a
     time included); every row with its batch number and its generated songplay_id."""

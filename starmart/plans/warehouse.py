@@ -73,6 +73,7 @@ class Warehouse:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._ledger = f"{self.root}/_ledger"
+        self._written: dict[str, list[str]] = {}  # batches this object wrote, per table
 
     # ledger -------------------------------------------------------------------------------
     def commits(self) -> list[Commit]:
@@ -139,15 +140,15 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         if not self.exists(table):
             raise ValueError(f"table {table} does not exist")
+        return self.read_batches(table, self.batches(table))
+
+    def read_batches(self, table: str, commits: list[Commit]) -> DataFrame:
         schema = self.specs[table].schema
-        paths = [f"{self.root}/{table}/{c.batch}" for c in self.batches(table) if c.rows > 0]
+        paths = [f"{self.root}/{table}/{c.batch}" for c in commits if c.rows > 0]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def read_batch(self, table: str, commit: Commit) -> DataFrame:
-        return self.spark.read.schema(self.specs[table].schema).parquet(f"{self.root}/{table}/{commit.batch}")
-
     def row_count(self, table: str) -> int:
         return sum(c.rows for c in self.batches(table))
 
@@ -160,6 +161,7 @@ class Warehouse:
             rows = guard(rows, spec)
         batch = f"{_safe(label) or 'batch'}-{uuid.uuid4().hex}"
         path = f"{self.root}/{table}/{batch}"
+        self._written.setdefault(table, []).append(batch)
         rows.write.mode("errorifexists").parquet(path)
         n = self.spark.read.parquet(path).count()
         return self._commit("replace", table, label, batch, n)
@@ -188,7 +190,21 @@ class Warehouse:
             rows = guard(rows, spec)
         batch = f"{_safe(label) or 'batch'}-{uuid.uuid4().hex}"
         path = f"{self.root}/{table}/{batch}"
+        self._written.setdefault(table, []).append(batch)
         rows.write.mode("errorifexists").parquet(path)
         n = self.spark.read.parquet(path).count()
         end = start + n - 1 if id_column is not None else -1
         return self._commit("append", table, label, batch, n, start, end)
+
+    def delete_old_copies(self, table: str) -> list[str]:
+        """Delete the folders of batches that readers no longer see, if this object wrote them.
+
+        Returns the folders that others wrote, which are theirs to delete."""
+        live = {c.batch for c in self.batches(table)}
+        own = [b for b in self._written.get(table, []) if b not in live]
+        for batch in own:
+            self._fs.delete(self._Path(f"{self.root}/{table}/{batch}"), True)
+        self._written[table] = [b for b in self._written.get(table, []) if b in live]
+        folder = self._Path(f"{self.root}/{table}")
+        found = [s.getPath() for s in self._fs.listStatus(folder)] if self._fs.exists(folder) else []
+        return sorted(str(path) for path in found if path.getName() not in live)

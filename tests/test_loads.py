@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import assert_same_rows
 from starmart.operators import activity, concurrency, graph, models, staging
 from starmart.plans import advanced, etl, tables
 from starmart.schemas import LOG_COLUMNS
@@ -90,6 +91,69 @@ def test_labels_with_odd_characters_are_kept_apart(spark):
     assert wh.read("loaded_log_files").count() == 4
 
 
+def test_star_is_complete_whichever_comes_first(spark, tmp_path, monkeypatch):
+    def put(name, text):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+
+    song = {"num_songs": 1, "artist_id": "A", "artist_name": "N", "song_id": "S", "title": "T", "duration": 1, "year": 0}
+    play = log_line(page="NextSong", song="T", artist="N", userId="7") + "\n"
+    for name in ("logs/a.json", "logs/b.json"):
+        put(name, play + play + log_line() + "\n")
+    for name, song_id in (("songs/a.json", "S"), ("songs/b.json", "R"), ("songs/c.json", "S")):
+        put(name, json.dumps(song | {"song_id": song_id}))
+    wh = etl.open_warehouse(spark, scratch_path(spark, "growing-star"))
+    etl.ensure_tables(wh)
+    logs, songs = str(tmp_path / "logs"), str(tmp_path / "songs")
+    etl.load_new_files(wh, logs, ["a.json"], PATHS)
+    etl.update_star(wh)
+    assert wh.row_count("songplays") == 0 and wh.row_count("users") == 1
+    etl.load_new_songs(wh, songs, ["a.json", "b.json"])
+    etl.update_star(wh)
+    before = {tuple(r) for r in wh.read("songplays").collect()}
+    assert len(before) == 4
+    etl.load_new_songs(wh, songs, ["b.json", "c.json"])
+    etl.load_new_files(wh, logs, ["a.json", "b.json"], PATHS)
+    append = type(wh).append
+
+    def stopping(self, table, *args, **options):
+        append(self, table, *args, **options)
+        if table == "songplays":
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(type(wh), "append", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        etl.update_star(wh)
+    monkeypatch.setattr(type(wh), "append", append)
+    etl.update_star(wh)
+    rows = {tuple(r) for r in wh.read("songplays").collect()}
+    assert len(rows) == wh.row_count("songplays") == 4 * 3 and before < rows
+    assert [wh.row_count(t) for t in ("users", "songs", "artists", "time")] == [1, 2, 1, 1]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_erasure_leaves_no_copy_and_nothing_to_erase(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    assert_same_rows(tables.erase_cancelled_listeners(spark, root), root, tables.ERASE_CANCELLED_LISTENERS_SQL)
+
+
+def test_erased_rows_are_gone_from_storage(spark):
+    wh = etl.open_warehouse(spark, scratch_path(spark, "erasure"))
+    etl.ensure_tables(wh)
+    rows = spark.createDataFrame([(1, "free"), (2, "paid"), (None, "free")], "user_id int, level string")
+    names = [F.lit(None).cast("string").alias(c) for c in ("first_name", "last_name", "gender")]
+    wh.append("users", rows.select("*", *names), guarded=False)
+    other = etl.open_warehouse(spark, wh.root)
+    gone = spark.createDataFrame([(1,), (1,), (None,)], "user_id int")
+    for removed in (1, 0):
+        counts = {r["table_name"]: (r["rows_removed"], r["rows_kept"]) for r in etl.erase_listeners(wh, gone).collect()}
+        assert counts["users"] == (removed, 2)
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(f"{wh.root}/users")
+    assert {r["user_id"] for r in stored.collect()} == {2, None}
+    with pytest.raises(RuntimeError, match="older copies"):
+        etl.erase_listeners(other, spark.createDataFrame([(2,)], "user_id int"))
+
+
 def test_surrogate_keys_cover_every_row(spark, odd):
     rows = tables.surrogate_keys(spark, odd)
     ids = [r["songplay_id"] for r in rows.orderBy("songplay_id").collect()]
