@@ -3,7 +3,7 @@ attributed to the song playing, the latest listener state and level history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import exact_seconds_sum
@@ -11,6 +11,7 @@ from starmart.functions.timeparts import epoch_ms_to_timestamp, utc_date
 from starmart.operators.ordered import fill_forward, hour_bucket, negated, previous_in_order
 from starmart.operators.star import PLAY_PAGE, is_play
 
+SESSION_GAP_MS = 1_800_000
 FEEDBACK_PAGES = {"Thumbs Up": "thumbs_up", "Thumbs Down": "thumbs_down", "Add to Playlist": "playlist_adds"}
 
 
@@ -122,6 +123,8 @@ def users_level_history(events: DataFrame) -> DataFrame:
         epoch_ms_to_timestamp("next_ts").alias("valid_to"),
         F.col("next_ts").isNull().alias("is_current"),
         F.col("prev_level").alias("_prev_level"),
+        F.col("ts").alias("_ts"),
+        F.col("event_id").alias("_event_id"),
     )
 
 
@@ -134,10 +137,10 @@ def level_changes_daily(history: DataFrame) -> DataFrame:
     )
 
 
-def activity_sessions(events: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
+def session_spans(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Event-time sessions per listener: rows sorted by ts stay in one session while each is at
     most ``gap_ms`` after the previous; a longer gap starts a new one.  The logged session_id
-    is not used.  Returns one row per session with its first and last time, requests and plays.
+    is not used.  Returns each session's ``first_ts``, ``last_ts``, requests and plays.
     """
     rows = events.where(F.col("user_id").isNotNull()).select(
         "user_id", "ts", "event_id", F.when(is_play(), F.lit(1)).otherwise(0).alias("_play")
@@ -148,8 +151,34 @@ def activity_sessions(events: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
     marked = ordered.withColumn("_start", F.when(starts, F.col("ts")))
     assigned = fill_forward(marked, keys, order, hour_bucket("ts"), "_start", "_session")
     return assigned.groupBy("user_id", "_session").agg(
-        epoch_ms_to_timestamp(F.min("ts")).alias("session_start"),
-        epoch_ms_to_timestamp(F.max("ts")).alias("session_end"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("requests"),
         F.sum("_play").cast("long").alias("plays"),
-    ).select("user_id", "session_start", "session_end", "requests", "plays")
+    ).drop("_session")
+
+
+def merge_spans(spans: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Whole sessions from those of separate parts of the log: new rows can only join sessions.
+
+    A listener's sessions are ordered in one task.  However busy the listener, there is at most one
+    per ``gap_ms`` in each part."""
+    order = Window.partitionBy("user_id").orderBy("first_ts", "last_ts")
+    reach = F.max("last_ts").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("first_ts") - reach > gap_ms, F.lit(True)).cast("int")
+    numbered = spans.withColumn("_apart", apart).withColumn("_session", F.sum("_apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("user_id", "_session").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        F.sum("requests").alias("requests"), F.sum("plays").alias("plays"),
+    ).drop("_session")
+
+
+def dated_spans(spans: DataFrame) -> DataFrame:
+    """Sessions with their first and last time as timestamps."""
+    times = [epoch_ms_to_timestamp(f"{side}_ts").alias(name) for side, name in (("first", "session_start"), ("last", "session_end"))]
+    return spans.select("user_id", *times, "requests", "plays")
+
+
+def activity_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """One row per session of ``session_spans`` with its first and last time, requests and plays."""
+    return dated_spans(session_spans(events, gap_ms))

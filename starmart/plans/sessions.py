@@ -78,7 +78,7 @@ WHERE rn = 1
 
 
 def users_level_history(spark: SparkSession, root: str) -> DataFrame:
-    return sessions.users_level_history(listen_events(spark, root)).drop("_prev_level")
+    return sessions.users_level_history(listen_events(spark, root)).drop("_prev_level", "_ts", "_event_id")
 
 
 _RUNS_SQL = f"""

@@ -146,6 +146,7 @@ LEVEL_HISTORY = TableSpec(
         T.StructField("user_id", T.IntegerType()), T.StructField("level", T.StringType()),
         T.StructField("valid_from", T.TimestampNTZType()), T.StructField("valid_to", T.TimestampNTZType()),
         T.StructField("is_current", T.BooleanType()),
+        T.StructField("_ts", T.DoubleType()), T.StructField("_event_id", T.LongType()),  # the run's first row
     ]),
 )
 
@@ -161,11 +162,9 @@ def latest_listener_rows(events: DataFrame) -> DataFrame:
                          F.col("r.ts").alias("last_ts"), F.col("r.event_id").alias("last_event_id"))
 
 
-def upsert_listeners(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge listener rows keyed by user_id: a row replaces the stored one only when its
-    (ts, event_id) is later, so late rows never overwrite newer state."""
-    both = current.unionByName(updates)
-    merged = both.groupBy("user_id").agg(
+def latest_versions(listeners: DataFrame) -> DataFrame:
+    """One row per listener: the one with the latest (ts, event_id), whenever it was stored."""
+    merged = listeners.groupBy("user_id").agg(
         F.max_by(F.struct(*[c for c in LISTENERS.columns if c != "user_id"]),
                  F.struct("last_ts", "last_event_id")).alias("r")
     )
@@ -182,18 +181,29 @@ def users_current_level(spark: SparkSession, root: str) -> DataFrame:
     wh = _warehouse(spark, "listeners", {"listeners": LISTENERS})
     wh.create("listeners")
     for i, batch in enumerate(_split_by_event_id(listen_events(spark, root))):
-        merged = upsert_listeners(wh.read("listeners"), latest_listener_rows(batch))
-        wh.replace("listeners", merged.checkpoint(eager=True), f"upsert-{i + 1}", guarded=False)
+        merged = latest_versions(wh.read("listeners").unionByName(latest_listener_rows(batch)))
+        wh.replace("listeners", merged, f"upsert-{i + 1}", guarded=False)
     return listener_view(wh.read("listeners"))
 
 
 def merge_level_history(history: DataFrame, staged: DataFrame, batch: DataFrame) -> DataFrame:
-    """History after a batch: listeners in the batch get their runs recomputed from all their
-    staged rows (late rows can split a run anywhere), the others keep their rows."""
-    touched = batch.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    recomputed = sessions.users_level_history(staged.join(touched, "user_id", "left_semi")).drop("_prev_level")
-    kept = history.join(touched, "user_id", "left_anti")
-    return kept.unionByName(recomputed)
+    """History after a batch, whose rows are staged already.
+
+    Runs that began before a listener's earliest row in the batch stay, and stand for all rows up to
+    there: only staged rows from then on are read again, since a late row can split any later run.
+    Listeners without rows in the batch keep their history."""
+    known = batch.where(F.col("user_id").isNotNull() & F.col("level").isNotNull())
+    place = F.struct("ts", "event_id")
+    first = known.groupBy("user_id").agg(F.min(place).alias("first"))
+    since = known.agg(F.min("ts")).first()[0]
+    if since is None:
+        return history
+    columns = ["user_id", "level", "ts", "event_id"]
+    runs = history.select("user_id", "level", F.col("_ts").alias("ts"), F.col("_event_id").alias("event_id"))
+    before = runs.join(first, "user_id").where(place < F.col("first")).select(*columns)
+    after = staged.where(F.col("ts") >= since).select(*columns).join(first, "user_id").where(place >= F.col("first"))
+    redone = sessions.users_level_history(before.union(after.select(*columns)))
+    return history.join(first, "user_id", "left_anti").unionByName(redone.drop("_prev_level"))
 
 
 def users_level_history(spark: SparkSession, root: str) -> DataFrame:
@@ -203,5 +213,5 @@ def users_level_history(spark: SparkSession, root: str) -> DataFrame:
     for i, batch in enumerate(_split_by_event_id(listen_events(spark, root))):
         wh.append("staging_events", batch, f"events-{i + 1}", guarded=False)
         merged = merge_level_history(wh.read("level_history"), wh.read("staging_events"), batch)
-        wh.replace("level_history", merged.checkpoint(eager=True), f"history-{i + 1}", guarded=False)
-    return wh.read("level_history")
+        wh.replace("level_history", merged, f"history-{i + 1}", guarded=False)
+    return wh.read("level_history").drop("_ts", "_event_id")
