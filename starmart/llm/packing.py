@@ -31,6 +31,8 @@ REMEMBERED = 1 << 19  # words remembered per worker, in each of two generations
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 # Between a letter and punctuation; an apostrophe may belong to the letters after it.
 word_end = re.compile(rb"(?<=[a-z])(?=[!-&(-/:-@\[-`{-~])").sub
+LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+only_letters = re.compile(f"[{LETTERS}]+").fullmatch
 
 
 def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
@@ -69,14 +71,20 @@ def _encoder(definition: str) -> Callable[[list[bytes]], list[bytes]]:
     """Encodes UTF-8 texts to little-endian 32-bit ids.
 
     These vocabularies ignore case and never join characters across white space, nor letters and
-    the punctuation after them, so each distinct word is encoded once and remembered.
+    the punctuation after them, so each distinct word is encoded once and remembered.  Normalizing and
+    splitting leave a word of small letters whole, so it goes straight to the merges.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
 
+    merged = tokenizer.model.tokenize
+    written = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in LETTERS}
+
     def encode_words(words: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+        texts = [w.decode() for w in words]
+        others = iter(tokenizer.encode_batch_fast([w for w in texts if not only_letters(w)], add_special_tokens=False))
+        ids = ([t.id for t in merged(w.translate(written))] if only_letters(w) else next(others).ids for w in texts)
+        return [array("I", x).tobytes() for x in ids]
 
     known = Recent(encode_words, REMEMBERED)
 
