@@ -91,10 +91,10 @@ def codec(lines: bytes) -> tuple[Callable[[list[str]], Iterator[list[int]]], Cal
     token = {rank: piece for piece, rank in ranks.items()}
     split = regex.compile(SPLIT).findall
     packed_ids = lambda piece: array("i", merge(piece.encode(), ranks)).tobytes()
-    known = Recent(lambda pieces: map(packed_ids, pieces), REMEMBERED)
+    known = Recent(packed_ids, REMEMBERED)
 
     def encode(texts: list[str]) -> Iterator[list[int]]:
-        return (array("i", ids).tolist() for ids in known.joined(list(map(split, texts))))
+        return (array("i", known.joined(split(text))).tolist() for text in texts)
 
     def decode(ids: list[int]) -> bytes:
         return b"".join(map(token.__getitem__, ids))

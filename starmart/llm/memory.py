@@ -3,34 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from itertools import compress
-from operator import not_
 
 
-class Recent:
-    """Remembers computed byte strings by key; those not asked for lately are forgotten.
+class Recent(dict):
+    """Computes the byte string of a key when it is first asked for, and forgets those not asked for lately.
 
-    Two generations of about ``size`` values are kept.  When the newer one is full it becomes the
+    Two generations of at most ``size`` values are kept.  When the newer one is full it becomes the
     older, so frequent keys are never lost and a full memory costs no sorting.
     """
 
-    def __init__(self, compute: Callable[[list], Iterable[bytes]], size: int):
-        self.compute, self.size = compute, size
-        self.newer: dict = {}
-        self.older: dict = {}
-
-    def joined(self, groups: list[list]) -> list[bytes]:
-        """The values of each group's keys, end to end; values are never empty."""
-        if len(self.newer) > self.size:
-            self.older, self.newer = self.newer, {}
-        known = self.newer.get
-        values = [list(map(known, keys)) for keys in groups]
-        gaps = [list(compress(range(len(found)), map(not_, found))) for found in values]
-        new = {keys[i] for keys, places in zip(groups, gaps) for i in places}
-        unseen = [key for key in new if key not in self.older]
-        self.newer.update((key, self.older[key]) for key in new.difference(unseen))
-        self.newer.update(zip(unseen, self.compute(unseen)))
-        for keys, found, places in zip(groups, values, gaps):
-            for i in places:
-                found[i] = self.newer[keys[i]]
-        return list(map(b"".join, values))
+    def __init__(self, compute: Callable[..., bytes], size: int):
+        self.compute, self.size, self.older = compute, size, {}
+
+    def __missing__(self, key) -> bytes:
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        value = self[key] = self.older.get(key) or self.compute(key)
+        return value
+
+    def joined(self, keys: Iterable) -> bytes:
+        """The values of the keys, end to end."""
+        return b"".join(map(self.__getitem__, keys))

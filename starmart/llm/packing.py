@@ -29,8 +29,8 @@ DIMENSIONS = 4
 BITS = 12  # per dimension
 REMEMBERED = 1 << 19  # words remembered per worker, in each of two generations
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-# Between a letter and punctuation; an apostrophe may belong to the letters after it.
-word_end = re.compile(rb"(?<=[a-z])(?=[!-&(-/:-@\[-`{-~])").sub
+# Punctuation after a letter; an apostrophe may belong to the letters after it.
+word_end = re.compile(rb"[!-&(-/:-@\[-`{-~](?<=[a-z].)", re.S).sub
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 only_letters = re.compile(f"[{LETTERS}]+").fullmatch
 
@@ -57,12 +57,15 @@ def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
+# One sign per dimension for the lowest 16 bits of an id.
+_mixed = np.arange(1, (1 << 16) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+SIGNS = 1.0 - 2.0 * ((_mixed[:, None] >> np.arange(40, 40 + DIMENSIONS, dtype=np.uint64)) & np.uint64(1))
+
+
 def curve_place(ids: np.ndarray) -> np.ndarray:
     """Counts of hashed token ids, scaled to unit length and projected to integer coordinates."""
     tokens, counts = np.unique(ids, return_counts=True)
-    mixed = (tokens.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    signs = 1.0 - 2.0 * ((mixed[:, None] >> np.arange(40, 40 + DIMENSIONS, dtype=np.uint64)) & np.uint64(1))
-    spread = (counts / np.linalg.norm(counts)) @ signs
+    spread = (counts @ SIGNS[tokens & 0xFFFF]) / np.sqrt(counts @ counts)
     return ((1 + np.tanh(0.8 * spread)) / 2 * ((1 << BITS) - 1)).astype(np.int64)
 
 
@@ -80,16 +83,16 @@ def _encoder(definition: str) -> Callable[[list[bytes]], list[bytes]]:
     merged = tokenizer.model.tokenize
     written = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in LETTERS}
 
-    def encode_words(words: list[bytes]) -> list[bytes]:
-        texts = [w.decode() for w in words]
-        others = iter(tokenizer.encode_batch_fast([w for w in texts if not only_letters(w)], add_special_tokens=False))
-        ids = ([t.id for t in merged(w.translate(written))] if only_letters(w) else next(others).ids for w in texts)
-        return [array("I", x).tobytes() for x in ids]
+    def encode_word(word: bytes) -> bytes:
+        text = word.decode()
+        if only_letters(text):
+            return array("I", [t.id for t in merged(text.translate(written))]).tobytes()
+        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    known = Recent(encode_words, REMEMBERED)
+    known = Recent(encode_word, REMEMBERED)
 
     def encode(texts: list[bytes]) -> list[bytes]:
-        return known.joined([word_end(b" ", text.translate(LOWER)).split() for text in texts])
+        return [known.joined(word_end(rb" \g<0>", text.translate(LOWER)).split()) for text in texts]
 
     return encode
 
