@@ -39,6 +39,7 @@ ASIDE_WORDS = re.compile(
     re.I,
 )
 ARTICLE = ["article", "main"]
+WHOLE = ["html", "body", "main"]  # never an aside; nor is an article outside another, whose own are comments
 CONTAINERS = [*ARTICLE, "html", "body", "div", "section", "center"]
 MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|title|svg|math|iframe|object|canvas)\b[^>]*>.*?(?:</\1\s*>|$)"
@@ -56,42 +57,77 @@ def blocks(page: str) -> Iterator[tuple[str, str, bool]]:
     ``slot`` is the path of block elements down to this one.  A run ends where a block element
     starts or ends.  End tags close what they name, however many unclosed elements lie within.
     """
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    elements = [("", "", False, 0)]  # name, slot, whether marked as an aside, and parent
+    stack = [0]
+    found: list[tuple[int, str]] = []  # element, and its text or "" where it starts
+    prose = [0]  # characters outside links, by element
     pieces: list[str] = []
     at = 0
+    linked = False
 
-    def run() -> Iterator[tuple[str, str, bool]]:
+    def add(end: int) -> None:
+        piece = entities.unescape(page[at:end])
+        pieces.append(piece)
+        if not linked:
+            prose[stack[-1]] += len("".join(piece.split()))
+
+    def close_run() -> None:
         text = " ".join("".join(pieces).split())
         pieces.clear()
         if text:
-            yield stack[-1][1], text, stack[-1][2]
+            found.append((stack[-1], text))
 
     for tag in MARKUP.finditer(page):
-        pieces.append(entities.unescape(page[at : tag.start()]))
+        add(tag.start())
         at = tag.end()
         name = (tag[2] or "").lower()
+        closing = page.startswith("</", tag.start())
         if not name or name in INLINE:
             if name == "br":
                 pieces.append(" ")
+            elif name == "a":
+                linked = not closing
             continue
-        yield from run()
-        open_names = [x[0] for x in stack]
-        if page.startswith("</", tag.start()):
+        close_run()
+        linked = False
+        open_names = [elements[i][0] for i in stack]
+        if closing:
             if name in open_names:
                 del stack[len(stack) - 1 - open_names[::-1].index(name) :]
             continue
         if name == "p" == open_names[-1]:
             stack.pop()
-        _, path, aside = stack[-1]
         marks = " ".join("".join(m) for m in NAMED.findall(tag[3] or ""))
-        aside = aside or name in ASIDE or bool(ASIDE_WORDS.search(marks))
-        aside = aside or name == "header" and not any(x in ARTICLE for x in open_names)
-        path = "/".join([path, ".".join([name, *re.sub(r"[\d/]+", "", marks).split()])])
-        yield path, "", aside
+        marked = name in ASIDE or bool(ASIDE_WORDS.search(marks))
+        marked = marked or name == "header" and not any(x in ARTICLE for x in open_names)
+        marked = marked and name not in WHOLE and (name != "article" or name in open_names)
+        path = "/".join([elements[stack[-1]][1], ".".join([name, *re.sub(r"[\d/]+", "", marks).split()])])
+        elements.append((name, path, marked, stack[-1]))
+        prose.append(0)
+        found.append((len(elements) - 1, ""))
         if name not in VOID:
-            stack.append((name, path, aside))
-    pieces.append(entities.unescape(page[at:]))
-    yield from run()
+            stack.append(len(elements) - 1)
+    add(len(page))
+    close_run()
+    asides = _asides(elements, prose)
+    for i, text in found:
+        yield elements[i][1], text, asides[i]
+
+
+def _asides(elements: list[tuple[str, str, bool, int]], prose: list[int]) -> list[bool]:
+    """Whether each element is, or lies in, a part other than the article.
+
+    An element that holds most of the page's text wraps the article, whatever its name says.  Text in
+    links does not count, so a long menu is no wrapper.  Marks that leave no text do not count either.
+    """
+    held = prose[:]
+    for i in range(len(elements) - 1, 0, -1):
+        held[elements[i][3]] += held[i]
+    asides = [False]
+    for i, (_, _, marked, parent) in enumerate(elements[1:], 1):
+        asides.append(asides[parent] or marked and 2 * held[i] <= held[0])
+    left = held[0] == 0 or any(n and not aside for n, aside in zip(prose, asides))
+    return asides if left else [False] * len(asides)
 
 
 def _tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

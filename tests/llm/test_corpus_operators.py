@@ -224,6 +224,22 @@ def test_page_text(spark):
     assert (got[20], got[21], got[22]) == ("", "just text < 5 < 6", "")
 
 
+def test_page_wrappers_keep_their_article():
+    text = "<p>The whole article stands here, in full.</p><p>It has a second paragraph.</p>"
+    share = '<div class="share">Tell a friend</div>'
+    menu = "<nav>" + "<a href=/>A long menu entry</a>" * 20 + "</nav>"
+    pages = [
+        f'<html class="no-cookies"><body class="has-sidebar">{menu}{text}{share}</body></html>',
+        f'<body><article class="post comments-open">{text}{share}</article></body>',
+        f"<body><form action=/page.aspx>{menu}<div>{text}</div>{share}</form></body>",
+        f'<body><div class="page header-fixed"><div role="search main">{text}</div>{share}</div></body>',
+    ]
+    want = "The whole article stands here, in full.\nIt has a second paragraph."
+    assert [page_text.main_text(page, None) for page in pages] == [want] * 4
+    parts = "".join(f'<div class="text-widget">Part {i} of the article.</div>' for i in range(3))
+    assert page_text.main_text(f"<body>{parts}</body>", None).count("Part") == 3
+
+
 def test_vector_links_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "BLOCK", 16)  # many blocks from few rows
     rng = np.random.default_rng(5)
