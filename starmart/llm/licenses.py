@@ -7,6 +7,10 @@ hold.  Where detections lie within one another, the one of higher priority stays
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,46 +24,53 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-# Label, keyword, and the names that hold the keyword, as patterns over lower-case words.
+# Label, keyword, and name as a pattern over lower-case words.  Every text that the pattern matches holds the
+# keyword, which may begin and end with the spaces around words.
 LICENSES = [
-    ("gpl", "gnu", "gnu (?:general public licen[cs]e|gpl)"),
-    ("gpl", "gpl", "gpl(?:v[123])?"),
-    ("lgpl", "lesser", "gnu lesser general public licen[cs]e"),
-    ("lgpl", "lgpl", "lgpl(?:v[23])?"),
-    ("agpl", "affero", "gnu affero general public licen[cs]e"),
-    ("agpl", "agpl", "agpl(?:v3)?"),
-    ("gfdl", "documentation", "gnu free documentation licen[cs]e"),
-    ("apache", "apache", "apache (?:software )?licen[cs]e"),
-    ("mit", "mit", "mit(?: x11)?(?: licen[cs]e)"),
-    ("mit", "expat", "expat licen[cs]e"),
-    ("bsd", "bsd", "(?:[0234] clause )?bsd(?: [0234] clause)?(?: licen[cs]e)"),
-    ("mpl", "mozilla", "mozilla public licen[cs]e"),
-    ("epl", "eclipse", "eclipse public licen[cs]e"),
-    ("cddl", "development", "common development and distribution licen[cs]e"),
-    ("cpl", "common", "common public licen[cs]e"),
-    ("eupl", "european", "european union public licen[cs]e"),
-    ("artistic", "artistic", "artistic licen[cs]e"),
-    ("isc", "isc", "isc licen[cs]e"),
-    ("zlib", "zlib", "zlib(?: libpng)? licen[cs]e"),
-    ("boost", "boost", "boost software licen[cs]e"),
-    ("ofl", "font", "(?:sil )?open font licen[cs]e"),
-    ("psf", "python", "python (?:software foundation )?licen[cs]e"),
-    ("postgresql", "postgresql", "postgresql licen[cs]e"),
-    ("php", "php", "php licen[cs]e"),
-    ("openssl", "openssl", "openssl licen[cs]e"),
-    ("ms-pl", "microsoft", "microsoft public licen[cs]e"),
-    ("sspl", "side", "server side public licen[cs]e"),
-    ("busl", "business", "business source licen[cs]e"),
-    ("elastic", "elastic", "elastic licen[cs]e"),
-    ("odbl", "database", "open database licen[cs]e"),
-    ("unlicense", "unlicense", "(?:the )?unlicense"),
-    ("cc0", "cc0", "cc0"),
-    ("cc-by", "cc", "cc by"),
-    ("cc-by-sa", "cc", "cc by sa"),
-    ("cc-by-nc", "cc", "cc by nc"),
-    ("cc-by", "commons", "creative commons attribution"),
-    ("cc-by-sa", "sharealike", "creative commons attribution share ?alike"),
-    ("cc-by-nc", "noncommercial", "creative commons attribution non ?commercial"),
+    ("gpl", " gnu general public licen", "gnu general public licen[cs]e"),
+    ("gpl", " gnu gpl ", "gnu gpl"),
+    ("gpl", " gpl", "gpl(?:v[123])?"),
+    ("lgpl", " gnu lesser general public licen", "gnu lesser general public licen[cs]e"),
+    ("lgpl", " lgpl", "lgpl(?:v[23])?"),
+    ("agpl", " gnu affero general public licen", "gnu affero general public licen[cs]e"),
+    ("agpl", " agpl", "agpl(?:v3)?"),
+    ("gfdl", " gnu free documentation licen", "gnu free documentation licen[cs]e"),
+    ("apache", " apache licen", "apache licen[cs]e"),
+    ("apache", " apache software licen", "apache software licen[cs]e"),
+    ("mit", " mit licen", "mit licen[cs]e"),
+    ("mit", " mit x11 licen", "mit x11 licen[cs]e"),
+    ("mit", " expat licen", "expat licen[cs]e"),
+    ("bsd", " bsd licen", "(?:[0234] clause )?bsd licen[cs]e"),
+    ("bsd", " clause licen", "(?:[0234] clause )?bsd [0234] clause licen[cs]e"),
+    ("mpl", " mozilla public licen", "mozilla public licen[cs]e"),
+    ("epl", " eclipse public licen", "eclipse public licen[cs]e"),
+    ("cddl", " common development and distribution licen", "common development and distribution licen[cs]e"),
+    ("cpl", " common public licen", "common public licen[cs]e"),
+    ("eupl", " european union public licen", "european union public licen[cs]e"),
+    ("artistic", " artistic licen", "artistic licen[cs]e"),
+    ("isc", " isc licen", "isc licen[cs]e"),
+    ("zlib", " zlib licen", "zlib licen[cs]e"),
+    ("zlib", " zlib libpng licen", "zlib libpng licen[cs]e"),
+    ("boost", " boost software licen", "boost software licen[cs]e"),
+    ("ofl", " open font licen", "(?:sil )?open font licen[cs]e"),
+    ("psf", " python licen", "python licen[cs]e"),
+    ("psf", " python software foundation licen", "python software foundation licen[cs]e"),
+    ("postgresql", " postgresql licen", "postgresql licen[cs]e"),
+    ("php", " php licen", "php licen[cs]e"),
+    ("openssl", " openssl licen", "openssl licen[cs]e"),
+    ("ms-pl", " microsoft public licen", "microsoft public licen[cs]e"),
+    ("sspl", " server side public licen", "server side public licen[cs]e"),
+    ("busl", " business source licen", "business source licen[cs]e"),
+    ("elastic", " elastic licen", "elastic licen[cs]e"),
+    ("odbl", " open database licen", "open database licen[cs]e"),
+    ("unlicense", " unlicense ", "(?:the )?unlicense"),
+    ("cc0", " cc0 ", "cc0"),
+    ("cc-by", " cc by ", "cc by"),
+    ("cc-by-sa", " cc by sa ", "cc by sa"),
+    ("cc-by-nc", " cc by nc ", "cc by nc"),
+    ("cc-by", " creative commons attribution ", "creative commons attribution"),
+    ("cc-by-sa", " creative commons attribution share", "creative commons attribution share ?alike"),
+    ("cc-by-nc", " creative commons attribution non", "creative commons attribution non ?commercial"),
 ]
 # Priority and form of each way to state a license called NAME.
 STATEMENTS = [
@@ -70,7 +81,10 @@ STATEMENTS = [
     (2, "(?:licen[cs]e|copying|copyright)(?: is)?(?: the)? NAME"),
     (1, "NAME"),
 ]
-TELLING = r"licen|copyright| cc | cc0 | gpl| lgpl| agpl|spdx"
+KEYWORDS = sorted({keyword for _, keyword, _ in LICENSES})
+# Few strings of which every keyword holds one: texts without any are not searched.
+STEMS = ["licen", "gpl", " cc", " creative commons "]
+TELLING = sorted({next((stem for stem in STEMS if stem in keyword), keyword) for keyword in KEYWORDS})
 
 
 def signatures() -> list[tuple[str, str, int, str]]:
@@ -92,6 +106,10 @@ def _count_words(words: Column) -> Column:
     return F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) - 1
 
 
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions)
+
+
 def _phrase_facts(words: Column) -> Column:
     """Number of words, and where the base phrases stand, counted in words from 0."""
     places, firsts, lasts, labels = F.lit(0), [], [], []
@@ -110,7 +128,7 @@ def _phrase_facts(words: Column) -> Column:
         F.least(*firsts).cast("long").alias("first_word"),
         F.greatest(*lasts).cast("long").alias("last_word"),
         F.array_sort(F.array_distinct(F.array_compact(F.array(*labels)))).alias("base_labels"),
-        F.when(words.rlike(TELLING), words).alias("search"),
+        F.when(_any(words.contains(part) for part in TELLING), words).alias("search"),
     )
 
 
@@ -121,8 +139,8 @@ def detections(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     rules = spark.createDataFrame(signatures(), "keyword string, label string, priority int, pattern string")
-    keywords = F.array(*(F.lit(k) for k in sorted({k for _, k, _ in LICENSES})))
-    held = F.explode(F.array_intersect(F.split("search", " "), keywords)).alias("keyword")
+    keywords = F.array(*(F.lit(k) for k in KEYWORDS))
+    held = F.explode(F.filter(keywords, lambda k: F.contains(F.col("search"), k))).alias("keyword")
     hits = rows.where("search is not null").select("place", "search", held).join(F.broadcast(rules), "keyword")
     hits = hits.where(F.regexp_like("search", F.col("pattern")))
     spans = hits.select("place", "label", "priority", F.explode(found(F.col("search"), F.col("pattern"))).alias("x"))

@@ -187,6 +187,43 @@ def test_license_rules_nest(spark):
     assert found == {1: ["lgpl"], 2: ["cc-by", "cc-by-sa"], 3: []}
 
 
+def matching_texts(pattern):
+    """Texts that a signature matches: each optional part taken and left out, each choice made."""
+    pattern = re.sub(r"\(\?<?= \)", " ", pattern)
+    pattern = re.sub(r"\[(\w)[^]]*\][+*]?", r"\1", pattern)
+    part = re.search(r"\(\?:([^()]*)\)(\??)|([^()])\?|\*", pattern)
+    if not part:
+        return {pattern}
+    choices = (part[1] if part[1] is not None else part[3] or "").split("|") + [""] * (part[2] == "?" or part[1] is None)
+    return {text for x in choices for text in matching_texts(pattern[: part.start()] + x + pattern[part.end() :])}
+
+
+def test_each_license_signature_passes_the_prefilter(spark):
+    texts = []
+    for keyword, label, _, pattern in licenses.signatures():
+        variants = [text for text in matching_texts(pattern) if re.search(pattern, text)]
+        assert variants and all(keyword in text for text in variants), pattern
+        texts.append((min(variants), label))
+    assert all(any(part in keyword for part in licenses.TELLING) for keyword in licenses.KEYWORDS)
+    found = licenses.scanned(spark.createDataFrame(texts, "text string, label string"))
+    assert found.where("not array_contains(labels, label)").collect() == []
+
+
+def test_license_names_within_longer_words(spark):
+    want = {
+        "licensed under the GPLv3": ["gpl"],
+        "It is GPLv2.": ["gpl"],
+        "released under LGPLv3": ["lgpl"],
+        "see AGPLv3": ["agpl"],
+        "marked CC0 1.0": ["cc0"],
+        "Creative Commons Attribution 4.0": ["cc-by"],
+        "Creative Commons Attribution-Share Alike 3.0": ["cc-by-sa"],
+        "Creative Commons Attribution-Non-Commercial": ["cc-by-nc"],
+    }
+    found = licenses.scanned(spark.createDataFrame([(text,) for text in want], "text string"))
+    assert {r["text"]: r["labels"] for r in found.collect()} == want
+
+
 def test_url_verdicts_follow_aliases(spark):
     link = '<link rel="canonical" href="{}">'
     rows = [
