@@ -1,7 +1,7 @@
 """License statements in texts, by ordered signature rules.
 
-A signature is a pattern over a text's words, made from a way to state a license and a license's
-name.  Only texts with a telling word are searched, and only for signatures whose keyword they
+A signature is a pattern over a text's words: a way to state a license with the license's name, or
+a telling sentence of the license itself.  Only texts with a telling word are searched, and only for signatures whose keyword they
 hold.  Where detections lie within one another, the one of higher priority stays.
 """
 
@@ -81,19 +81,80 @@ STATEMENTS = [
     (2, "(?:licen[cs]e|copying|copyright)(?: is)?(?: the)? NAME"),
     (1, "NAME"),
 ]
-KEYWORDS = sorted({keyword for _, keyword, _ in LICENSES})
+# Label, priority, keyword, and a telling sentence of the license's own text or notice, as a pattern over lower-case
+# words.  Where licenses share an opening, the longer one has the higher priority.
+WORDINGS = [
+    ("mit", 2, " permission is hereby granted free of charge", "permission is hereby granted free of charge(?: to any person obtaining a copy)?"),
+    ("mit", 3, " obtaining a copy of this software and ", "to any person obtaining a copy of this software and associated documentation"),
+    ("mit", 3, " this permission notice shall be included ", "this permission notice shall be included in all copies or substantial portions of the software"),
+    ("boost", 3, " any person or organization obtaining a copy ", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("ofl", 3, " obtaining a copy of the font software ", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("ofl", 3, " nor any of its individual components ", "neither the font software nor any of its individual components"),
+    ("ofl", 3, " development of collaborative font projects ", "to stimulate worldwide development of collaborative font projects"),
+    ("bsd", 3, " use in source and binary forms ", "redistributions? and use in source and binary forms"),
+    ("bsd", 3, " redistributions of source code must retain ", "redistributions of source code must retain the(?: above)? copyright notice"),
+    ("bsd", 3, " redistributions in binary form must reproduce ", "redistributions in binary form must reproduce the(?: above)? copyright notice"),
+    ("bsd", 3, " contributors may be used to endorse or promote ", "nor the names of(?: its| any| the)? contributors may be used to endorse or promote products"),
+    ("bsd", 3, " all advertising materials mentioning features ", "all advertising materials mentioning features or use of this software must display"),
+    ("isc", 3, " for any purpose with or without fee is hereby granted ", "distribute this software for any purpose with or without fee is hereby granted"),
+    ("hpnd", 3, " distribute this software and its documentation for any purpose ", "distribute this software and its documentation for any purpose(?: and)? without fee is hereby granted"),
+    ("postgresql", 3, " without fee and without a written agreement ", "for any purpose without fee and without a written agreement is hereby granted"),
+    ("zlib", 3, " origin of this software must not be misrepresented ", "the origin of this software must not be misrepresented"),
+    ("zlib", 3, " altered source versions must be plainly marked ", "altered source versions must be plainly marked as such"),
+    ("unlicense", 3, " free and unencumbered software ", "this is free and unencumbered software released into the public domain"),
+    ("unlicense", 3, " anyone is free to copy modify publish use compile ", "anyone is free to copy modify publish use compile sell or distribute this software"),
+    ("wtfpl", 3, " you just do what the fuck you want to ", "you just do what the fuck you want to"),
+    ("beerware", 3, " you can do whatever you want with this stuff ", "as long as you retain this notice you can do whatever you want with this stuff"),
+    ("apache", 3, " software distributed under the license is distributed ", "agreed to in writing software distributed under the license is distributed on an"),
+    ("apache", 3, " no charge royalty free irrevocable copyright license ", "perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("apache", 3, " modified files to carry prominent notices ", "you must cause any modified files to carry prominent notices stating that you changed the files"),
+    ("apache", 3, " software developed by the apache software foundation ", "this product includes software developed by the apache software foundation"),
+    ("gpl", 3, " designed to take away your freedom ", "for most software(?: and other practical works)? are designed to take away your freedom to share and change"),
+    ("gpl", 3, " verbatim copies of the program ", "you may (?:convey|copy and distribute) verbatim copies of the program"),
+    ("gpl", 3, " new program and you want it to be of the greatest ", "if you develop a new program and you want it to be of the greatest possible use to the public"),
+    ("lgpl", 3, " verbatim copies of the library ", "you may copy and distribute verbatim copies of the library"),
+    ("lgpl", 3, " linking an application with the library ", "a combined work is a work produced by combining or linking an application with the library"),
+    ("agpl", 3, " interacting with it remotely through a computer network ", "offer all users interacting with it remotely through a computer network"),
+    ("gfdl", 3, " functional and useful document free ", "to make a manual textbook or other functional and useful document free"),
+    ("gfdl", 3, " no invariant sections ", "with no invariant sections(?: with)? no front cover texts and(?: with)? no back cover texts"),
+    ("mpl", 3, " hereby grants you a world wide royalty free ", "each contributor hereby grants you a world wide royalty free non exclusive license"),
+    ("mpl", 3, " incompatible with secondary licenses ", "this source code form is incompatible with secondary licenses"),
+    ("epl", 3, " the eclipse foundation is the initial agreement steward ", "the eclipse foundation is the initial agreement steward"),
+    ("cpl", 3, " ibm is the initial agreement steward ", "ibm is the initial agreement steward"),
+    ("cddl", 3, " conditioned upon your compliance with section 3 1 ", "conditioned upon your compliance with section 3 1 below"),
+    ("eupl", 3, " hereby grants you a worldwide royalty free ", "the licensor hereby grants you a worldwide royalty free non exclusive sub ?licensable licen[cs]e"),
+    ("artistic", 3, " conditions under which a package may be copied ", "to state the conditions under which a package may be copied"),
+    ("artistic", 3, " a given free software package may be copied ", "the terms under which a given free software package may be copied"),
+    ("psf", 3, " psf hereby grants licensee ", "psf hereby grants licensee a non ?exclusive royalty free world wide license"),
+    ("php", 3, " this software may not be called php ", "products derived from this software may not be called php"),
+    ("openssl", 3, " this software may not be called openssl ", "products derived from this software may not be called openssl"),
+    ("openssl", 3, " software developed by the openssl project ", "this product includes software developed by the openssl project"),
+    ("ms-pl", 3, " governs use of the accompanying software ", "this license governs use of the accompanying software if you use the software you accept this license"),
+    ("sspl", 3, " available to third parties as a service ", "functionality of the program or a modified version available to third parties as a service"),
+    ("busl", 3, " make non production use of the licensed work ", "redistribute and make non production use of the licensed work"),
+    ("elastic", 3, " third parties as a hosted or managed service ", "you may not provide the software to third parties as a hosted or managed service"),
+    ("odbl", 3, " to freely share modify and use this database ", "intended to allow users to freely share modify and use this database"),
+    ("cc0", 3, " associated a work with this deed ", "the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("cc0", 3, " irrevocably and unconditionally waives ", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives"),
+    ("cc-by", 3, " appropriate credit provide a link to the license ", "give appropriate credit provide a link to the license and indicate if changes were made"),
+    ("cc-by-sa", 3, " contributions under the same license as the original ", "you must distribute your contributions under the same license as the original"),
+    ("cc-by-nc", 3, " use the material for commercial purposes ", "you may not use the material for commercial purposes"),
+    ("cc-by-nd", 3, " may not distribute the modified material ", "build upon the material you may not distribute the modified material"),
+]
+KEYWORDS = sorted({rule[-2] for rule in [*LICENSES, *WORDINGS]})
 # Few strings of which every keyword holds one: texts without any are not searched.
-STEMS = ["licen", "gpl", " cc", " creative commons "]
+STEMS = ["licen", "gpl", " cc", " creative commons ", " software ", " permission ", " redistributions ", " the material "]
 TELLING = sorted({next((stem for stem in STEMS if stem in keyword), keyword) for keyword in KEYWORDS})
 
 
 def signatures() -> list[tuple[str, str, int, str]]:
     """Every (keyword, label, priority, pattern)."""
-    return [
+    named = [
         (keyword, label, priority, f"(?<= ){form.replace('NAME', f'(?:{name})')}(?= )")
         for priority, form in STATEMENTS
         for label, keyword, name in LICENSES
     ]
+    return named + [(keyword, label, priority, f"(?<= ){wording}(?= )") for label, priority, keyword, wording in WORDINGS]
 
 
 def _words(text: Column) -> Column:

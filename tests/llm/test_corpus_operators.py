@@ -224,6 +224,18 @@ def test_license_names_within_longer_words(spark):
     assert {r["text"]: r["labels"] for r in found.collect()} == want
 
 
+def test_license_texts_without_their_name(spark):
+    want = {
+        'Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated documentation files (the "Software")': ["mit"],
+        "Redistribution and use in source and binary forms, with or without\n * modification, are permitted": ["bsd"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": ["isc"],
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software": ["boost"],
+        "Permission is hereby granted to leave the room.": [],
+    }
+    found = licenses.scanned(spark.createDataFrame([(text,) for text in want], "text string"))
+    assert {r["text"]: r["labels"] for r in found.collect()} == want
+
+
 def test_url_verdicts_follow_aliases(spark):
     link = '<link rel="canonical" href="{}">'
     rows = [
