@@ -20,13 +20,13 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators import staging, star
 from starmart.schemas import STAR_TABLES, TableSpec
-from starmart.session import checkpoint_root
+from starmart.session import written_meanwhile
 from starmart.sources.raw_files import in_reading_order, number_lines, read_whole_files, scan_lines
 
 QUARANTINE_LINES = TableSpec(
@@ -82,16 +82,15 @@ def _step(run: str, name: str) -> str:
 def stage_log_lines(wh, tagged: DataFrame, log_root: str, paths: list[str], run: str = "") -> None:
     """Classify lines, append loadable ones to staging_events and bad ones to quarantine.
 
-    Lines are parsed once.  Only quarantined ones need their numbers, so no other line is joined or
-    shuffled."""
-    checkpoint_root(wh.spark)
-    classified = staging.classify_log_lines(in_reading_order(tagged), paths).checkpoint(eager=True)
-    skip = bool(run)
-    wh.append("staging_events", staging.loaded_log_rows(classified), _step(run, "staging_events"),
-              id_column="event_id", guarded=False, skip_if_committed=skip, stable=True)
-    bad = classified.where(F.col("outcome") == staging.QUARANTINED)
-    wh.append("quarantine_log_lines", number_lines(classified, log_root, bad),
-              _step(run, "quarantine_log_lines"), guarded=False, skip_if_committed=skip)
+    Lines are parsed once.  Only quarantined ones keep their text and need their numbers, so no other
+    line is joined or shuffled."""
+    skip, bad = bool(run), F.col("outcome") == staging.QUARANTINED
+    classified = staging.classify_log_lines(in_reading_order(tagged), paths).withColumn("line", F.when(bad, F.col("line")))
+    with written_meanwhile(classified, "parsed-lines") as classified:
+        wh.append("staging_events", staging.loaded_log_rows(classified), _step(run, "staging_events"),
+                  id_column="event_id", guarded=False, skip_if_committed=skip, stable=True)
+        wh.append("quarantine_log_lines", number_lines(classified, log_root, classified.where(bad)),
+                  _step(run, "quarantine_log_lines"), guarded=False, skip_if_committed=skip)
 
 
 def stage_event_log(wh, log_root: str, paths: DataFrame, run: str = "") -> None:
@@ -105,13 +104,12 @@ def stage_song_catalog(wh, song_root: str, run: str = "", files: list[str] | Non
     """Stage every song file below ``song_root``, at any folder depth, or only ``files`` there."""
     if skip_all(wh, run, ["staging_songs", "quarantine_song_files"]):
         return
-    checkpoint_root(wh.spark)
-    parsed = staging.parse_song_files(read_whole_files(wh.spark, song_root, files=files)).checkpoint(eager=True)
     skip = bool(run)
-    wh.append("staging_songs", staging.staged_songs(parsed), _step(run, "staging_songs"),
-              guarded=False, skip_if_committed=skip)
-    wh.append("quarantine_song_files", staging.quarantined_song_files(parsed),
-              _step(run, "quarantine_song_files"), guarded=False, skip_if_committed=skip)
+    with written_meanwhile(staging.parse_song_files(read_whole_files(wh.spark, song_root, files=files)), "parsed-songs") as parsed:
+        wh.append("staging_songs", staging.staged_songs(parsed), _step(run, "staging_songs"),
+                  guarded=False, skip_if_committed=skip)
+        wh.append("quarantine_song_files", staging.quarantined_song_files(parsed),
+                  _step(run, "quarantine_song_files"), guarded=False, skip_if_committed=skip)
 
 
 def skip_all(wh, run: str, tables: list[str]) -> bool:
@@ -231,21 +229,42 @@ def update_star(wh) -> None:
 
 # --- erasure -----------------------------------------------------------------------------
 
+def _quarantined_lines_of(gone: DataFrame, names: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+    """Join that finds raw lines of the listeners: by the user id in the line, or by name if it has none."""
+    def field(name: str, value: str) -> Column:
+        return F.regexp_extract("line", rf'"{name}"\s*:\s*"?({value})', 1)
+
+    ids = gone.select(F.col("user_id").cast("string").alias("_who"))
+    ids = ids.unionByName(names.select(F.concat_ws("\n", "first_name", "last_name").alias("_who"))).distinct()
+
+    def matching(rows: DataFrame, how: str) -> DataFrame:
+        named = F.concat_ws("\n", field("firstName", '[^"]+'), field("lastName", '[^"]+'))
+        known = field("userId", "[0-9]+")
+        rows = rows.withColumn("_who", F.when(known != "", F.regexp_replace(known, "^0+(?=.)", "")).otherwise(named))
+        return rows.join(ids, "_who", how).drop("_who")
+
+    return matching
+
+
 def erase_listeners(wh, listeners: DataFrame) -> DataFrame:
     """Remove every row of the listeners (column ``user_id``) from the tables that hold such rows.
 
-    Returns ``table_name``, ``rows_removed`` and ``rows_kept``.  Tables without such rows are not written
-    again.  Older copies are deleted too; if a table has copies that another run wrote, an error
-    names them after all tables are done, since only their owner may delete them."""
-    checkpoint_root(wh.spark)
-    gone = listeners.select("user_id").dropna().distinct().checkpoint()
+    Returns ``table_name``, ``rows_removed`` and ``rows_kept`` for the tables of ``LISTENER_TABLES`` and the
+    quarantined log lines; of these, a line without a user id goes if it names one of the listeners.
+    Only batches with such rows are written again, under their old labels, so later loads and updates go on
+    as before.  Older copies are deleted too; if a table has copies that another run wrote, an error names
+    them after all tables are done, since only their owner may delete them."""
+    gone = listeners.select("user_id").dropna().distinct()
     counts, left = [], []
-    for table in LISTENER_TABLES:
-        rows, before = wh.read(table), wh.row_count(table)
-        if rows.join(gone, "user_id", "left_semi").limit(1).count():
-            wh.replace(table, rows.join(gone, "user_id", "left_anti"), guarded=False)
-        left += wh.delete_old_copies(table)
-        counts.append((table, before - wh.row_count(table), wh.row_count(table)))
+    with written_meanwhile(gone, "erased-ids") as gone:
+        names = wh.read("staging_events").join(gone, "user_id", "left_semi").select("first_name", "last_name").dropna().distinct()
+        with written_meanwhile(names, "erased-names") as names:
+            by_id = lambda rows, how: rows.join(gone, "user_id", how)
+            matching = dict.fromkeys(LISTENER_TABLES, by_id) | {QUARANTINE_LINES.name: _quarantined_lines_of(gone, names)}
+            for table, condition in matching.items():
+                removed = wh.remove_rows(table, condition)
+                left += wh.delete_old_copies(table)
+                counts.append((table, removed, wh.row_count(table)))
     if left:
         raise RuntimeError(f"rows are erased from the tables, but these older copies must still be deleted: {left}")
     return wh.spark.createDataFrame(counts, "table_name string, rows_removed bigint, rows_kept bigint")

@@ -15,7 +15,7 @@ from starmart.functions.timeparts import epoch_ms_to_timestamp
 from starmart.operators import reports, sessions, star
 from starmart.plans import etl, sql
 from starmart.schemas import SONGPLAYS, TableSpec
-from starmart.session import scratch_path
+from starmart.session import scratch_path, written_meanwhile
 from starmart.sources.tables import catalog_songs, listen_events
 
 
@@ -42,7 +42,8 @@ def erase_cancelled_listeners(spark: SparkSession, root: str) -> DataFrame:
     wh.append("staging_events", events, guarded=False)
     wh.append("users", built["users"], guarded=False)
     wh.append("songplays", built["songplays"], id_column="songplay_id", guarded=False)
-    return etl.erase_listeners(wh, events.where(F.col("page") == "Cancellation Confirmation"))
+    counts = etl.erase_listeners(wh, events.where(F.col("page") == "Cancellation Confirmation"))
+    return counts.where(F.col("table_name").isin(etl.LISTENER_TABLES))
 
 
 ERASE_CANCELLED_LISTENERS_SQL = f"""
@@ -72,14 +73,28 @@ def surrogate_keys(spark: SparkSession, root: str, month: str = "2025-12") -> Da
     return out.select("songplay_id", "batch", *star.FACT_COLUMNS)
 
 
-def write_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str) -> DataFrame:
-    """Write ``df`` as a catalog table hash-bucketed and sorted by ``key``; returns the table.
-    Rows are dealt by the key first, so each bucket is one file.
+def write_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str, spread: list[str]) -> DataFrame:
+    """Write ``df`` as files hash-bucketed and sorted by ``key``, and return them as a table.
 
     Two tables bucketed by the same key into the same number of buckets join, and aggregate on
-    that key, without moving rows."""
-    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).mode("errorifexists").saveAsTable(table)
-    return df.sparkSession.table(table)
+    that key, without moving rows.  Rows are dealt by the key first, so a bucket is one file, but a key
+    with more than a task's even share of the rows is split by the columns ``spread`` over as many
+    tasks, and files, as it fills.
+    The name ``table`` is free again when the function returns; the files stay at ``path``."""
+    spark = df.sparkSession
+    sizes = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+    with written_meanwhile(sizes, "key-sizes") as sizes:
+        share = max(1, -(-(sizes.agg(F.sum("_n")).first()[0] or 0) // buckets))
+        hot = sizes.where(F.col("_n") > share).select("_key", F.ceil(F.col("_n") / share).alias("_tasks"))
+        # fewer keys than buckets can exceed an even share, so the broadcast is bounded by their number
+        rows = df.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_key")), "left")
+        step = F.pmod(F.xxhash64(*spread), F.coalesce("_tasks", F.lit(1)))
+        rows = rows.withColumn("_task", F.pmod(F.hash(key) + step, F.lit(buckets)).cast("int"))
+        rows = rows.repartitionById(buckets, "_task").drop("_key", "_tasks", "_task")
+        rows.write.bucketBy(buckets, key).sortBy(key).option("path", path).mode("errorifexists").saveAsTable(table)
+    written = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return written
 
 
 def cluster_fact_by_user(spark: SparkSession, root: str, buckets: int | None = None) -> DataFrame:
@@ -89,8 +104,8 @@ def cluster_fact_by_user(spark: SparkSession, root: str, buckets: int | None = N
     base = scratch_path(spark, "bucketed")
     tag = uuid.uuid4().hex[:12]
     fact = write_bucketed(star.songplays(events, catalog_songs(spark, root)), f"songplays_{tag}", "user_id", n,
-                          f"{base}/songplays")
-    users = write_bucketed(star.users(events), f"users_{tag}", "user_id", n, f"{base}/users")
+                          f"{base}/songplays", spread=["session_id", "start_time"])
+    users = write_bucketed(star.users(events), f"users_{tag}", "user_id", n, f"{base}/users", spread=["last_name", "level"])
     return reports.users_play_counts(fact, users)
 
 

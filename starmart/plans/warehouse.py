@@ -6,7 +6,9 @@ table's rows only from committed batches, so a stopped or failed write is never
 restart simply writes a new batch.  The marker's name carries the commit: sequence number,
 operation, table, step label, batch id, row count and the range of generated ids, so reading
 the ledger is one directory listing.  Dropping a table commits a ``drop`` marker; batches
-committed before it are no longer read (their files stay in place).
+committed before it are no longer read (their files stay in place).  Removing rows commits a
+``rewrite`` marker per changed batch, which names the batch it stands for and keeps its place,
+label and ids.
 
 Step labels make reruns of a job idempotent when asked: ``append(..., label)`` with a label
 already committed for that table is skipped.  One writer at a time is assumed.
@@ -17,13 +19,17 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
+from contextlib import nullcontext
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators.keys import with_dense_ids
 from starmart.operators.quality import guard
 from starmart.schemas import SPECS, TableSpec
+from starmart.session import written_meanwhile
 
 _SEP = "__"
 _SAFE = re.compile(r"[^A-Za-z0-9_.-]")
@@ -102,6 +108,8 @@ class Warehouse:
             elif c.op == "replace":
                 out = [Commit(c.seq, "create", c.table, "", "", 0, -1, -1), Commit(
                     c.seq, "append", c.table, c.label, c.batch, c.rows, c.id_start, c.id_end)]
+            elif c.op.startswith("rewrite-"):
+                out = [replace(x, batch=c.batch, rows=c.rows) if x.seq == int(c.op[8:]) else x for x in out]
             else:
                 out.append(c)
         return out
@@ -159,19 +167,42 @@ class Warehouse:
         rows = rows.select(*spec.columns)
         if guarded:
             rows = guard(rows, spec)
+        batch, n = self._write(table, rows, label)
+        return self._commit("replace", table, label, batch, n)
+
+    def _write(self, table: str, rows: DataFrame, label: str) -> tuple[str, int]:
+        """A new batch folder with ``rows``, not committed yet, and their number."""
         batch = f"{_safe(label) or 'batch'}-{uuid.uuid4().hex}"
         path = f"{self.root}/{table}/{batch}"
         self._written.setdefault(table, []).append(batch)
         rows.write.mode("errorifexists").parquet(path)
-        n = self.spark.read.parquet(path).count()
-        return self._commit("replace", table, label, batch, n)
+        return batch, self.spark.read.parquet(path).count()
+
+    def remove_rows(self, table: str, matching: Callable[[DataFrame, str], DataFrame]) -> int:
+        """Remove the rows that ``matching(rows, "left_semi")`` keeps, and return their number.
+
+        ``matching(rows, "left_anti")`` must keep all others.  Only batches with such rows are written again.
+        """
+        held = [c for c in self.batches(table) if c.rows]
+        if not held:
+            return 0
+        folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        rows = self.read_batches(table, held).withColumn("_batch", folder)
+        touched = {r["_batch"] for r in matching(rows, "left_semi").select("_batch").distinct().collect()}
+        removed = 0
+        for c in held:
+            if c.batch in touched:
+                batch, n = self._write(table, matching(self.read_batches(table, [c]), "left_anti"), c.label)
+                self._commit(f"rewrite-{c.seq}", table, c.label, batch, n)
+                removed += c.rows - n
+        return removed
 
     def append(self, table: str, rows: DataFrame, label: str = "", id_column: str | None = None,
                guarded: bool = True, skip_if_committed: bool = False, stable: bool = False) -> Commit | None:
         """Append ``rows`` (in any column order) as one committed batch.
 
         ``id_column`` is generated densely from the table's next free id; ``stable`` says that the
-        rows come from a checkpoint, so that numbering them needs no other one.  With ``guarded`` the
+        rows come from written files, so that numbering them needs no other copy.  With ``guarded`` the
         write fails, and commits nothing, at the first required-column or byte-limit violation.
         With ``skip_if_committed`` a label already committed to the table is not written again.
         """
@@ -184,15 +215,14 @@ class Warehouse:
         if id_column is not None:
             start = self.next_id(table)
             rows = rows.drop(id_column) if id_column in rows.columns else rows
-            rows = with_dense_ids(rows, id_column, start, materialize=not stable)
-        rows = rows.select(*spec.columns)
-        if guarded:
-            rows = guard(rows, spec)
-        batch = f"{_safe(label) or 'batch'}-{uuid.uuid4().hex}"
-        path = f"{self.root}/{table}/{batch}"
-        self._written.setdefault(table, []).append(batch)
-        rows.write.mode("errorifexists").parquet(path)
-        n = self.spark.read.parquet(path).count()
+        unnumbered = id_column is not None and not stable
+        with written_meanwhile(rows, "unnumbered") if unnumbered else nullcontext(rows) as rows:
+            if id_column is not None:
+                rows = with_dense_ids(rows, id_column, start, materialize=False)
+            rows = rows.select(*spec.columns)
+            if guarded:
+                rows = guard(rows, spec)
+            batch, n = self._write(table, rows, label)
         end = start + n - 1 if id_column is not None else -1
         return self._commit("append", table, label, batch, n, start, end)
 

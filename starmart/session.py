@@ -5,8 +5,11 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -32,3 +35,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared checkpoint folder for one job's written tables."""
     return f"{checkpoint_root(spark)}/starmart-{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def written_meanwhile(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``df`` written to a new shared scratch folder and read back, for the length of a ``with`` block.
+
+    Its rows are then computed once, survive the loss of executors and leave no copy behind.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
