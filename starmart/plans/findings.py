@@ -3,11 +3,11 @@ and quarantined records."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import loose_text
-from starmart.operators import staging, star
+from starmart.operators import dependencies, similar_text, staging, star
 from starmart.plans import sql
 from starmart.schemas import LOG_COLUMNS
 from starmart.sources.tables import catalog_songs, listen_events, read_table
@@ -38,6 +38,51 @@ GROUP BY song, artist
 """
 
 
+MEANT_WITHIN = 2  # edits between a play's texts and the catalog's
+
+
+def meant_songs(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The catalog song nearest to each (song, artist) of ``plays`` that the catalog lacks.
+
+    Texts are compared without regard to case, outer white space and composition of accents.  ``distance``
+    adds the edits of both texts; above ``MEANT_WITHIN`` no song is named.  Ties go to the smaller title, then
+    artist name."""
+    names = catalog.select("title", "artist_name").dropna().distinct()
+    lost = plays.where(F.col("song").isNotNull() & F.col("artist").isNotNull()).groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"))
+    lost = lost.join(names.toDF("song", "artist"), ["song", "artist"], "left_anti")
+
+    def text(a: str, b: str) -> Column:  # one text of both, kept apart by a character that titles don't hold
+        return F.concat_ws("\x01", loose_text(a), loose_text(b)).alias("text")
+
+    names = names.select(text("title", "artist_name"), F.struct("title", "artist_name").alias("_song"))
+    names = names.groupBy("text").agg(F.min("_song").alias("_song"))
+    lost = lost.select("*", text("song", "artist"))
+    pairs = similar_text.candidate_pairs(lost.select("text").distinct(), names.select("text"), MEANT_WITHIN)
+
+    def part(column: str, i: int) -> Column:
+        return F.split_part(F.col(column), F.lit("\x01"), F.lit(i))
+
+    distance = sum((F.levenshtein(part("text", i), part("stored_text", i)) for i in (1, 2)), F.lit(0)).alias("distance")
+    pairs = pairs.select("text", "stored_text", distance).where(F.col("distance") <= MEANT_WITHIN)
+    pairs = pairs.join(names.withColumnRenamed("text", "stored_text"), "stored_text")
+    best = pairs.groupBy("text").agg(F.min(F.struct("distance", "_song")).alias("_best"))
+    return lost.join(best, "text", "left").select(
+        "song", "artist", "plays", F.col("_best._song.title").alias("title"), F.col("_best._song.artist_name").alias("artist_name"), "_best.distance"
+    )
+
+
+def fuzzy_catalog_match(spark: SparkSession, root: str) -> DataFrame:
+    """The song probably meant by each play that is lost for a slight difference in its texts."""
+    return meant_songs(star.plays(listen_events(spark, root)), catalog_songs(spark, root))
+
+
+def catalog_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Which columns of the song catalog determine which others, to choose keys that really hold."""
+    found = dependencies.minimal_dependencies(catalog_songs(spark, root))
+    rows = [(",".join(sorted(x)), a, len(x)) for x, a in found]
+    return spark.createDataFrame(rows, "determinant string, dependent string, size int")
+
+
 def duplicate_events_report(spark: SparkSession, root: str) -> DataFrame:
     """Re-sent requests: staged rows equal in everything but the generated event id."""
     groups = listen_events(spark, root).groupBy(*LOG_COLUMNS).agg(

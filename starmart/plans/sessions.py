@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.functions.text import SQL_SECONDS_SUM
-from starmart.operators import sessions
-from starmart.sources.tables import listen_events
+from starmart.functions.timeparts import epoch_ms_to_timestamp
+from starmart.operators import lifetimes, sessions, staging, star
+from starmart.sources.tables import listen_events, read_table
 
 
 def _ts_of(expr: str) -> str:
@@ -123,3 +125,40 @@ SELECT user_id, {_ts_of('min(ts)')} AS session_start, {_ts_of('max(ts)')} AS ses
        count(*) AS requests, count(*) FILTER (WHERE page = 'NextSong') AS plays
 FROM n GROUP BY user_id, sn
 """
+
+
+def plays_at_historic_level(spark: SparkSession, root: str) -> DataFrame:
+    """Plays of the raw log with the level logged in the line and the one that the listener's history shows."""
+    paths = staging.json_paths(read_table(spark, root, "log_paths"))
+    lines = staging.classify_log_lines(read_table(spark, root, "log_lines"), paths)
+    plays = star.plays(lines.where((F.col("outcome") == staging.LOADED) & F.col("user_id").isNotNull())).select(
+        "file_path", "line_no", "user_id", epoch_ms_to_timestamp("ts").alias("start_time"), F.col("level").alias("logged_level")
+    )
+    return lifetimes.with_level_at(plays, sessions.users_level_history(listen_events(spark, root)))
+
+
+def subscription_survival(spark: SparkSession, root: str) -> DataFrame:
+    """The share of paid spells that outlast each number of days."""
+    events = listen_events(spark, root)
+    return lifetimes.survival(lifetimes.paid_spells(sessions.users_level_history(events), events))
+
+
+SUBSCRIPTION_SURVIVAL_SQL = f"""
+WITH {_RUNS_SQL},
+last AS (SELECT {_ts_of('max(ts)')} AS t FROM listen_events),
+spells AS (
+  SELECT valid_from, least(valid_to, (SELECT {_ts_of('min(ts)')} FROM listen_events e
+                                      WHERE e.user_id = h.user_id AND e.page = 'Cancellation Confirmation' AND {_ts_of('ts')} >= h.valid_from)) AS done
+  FROM h WHERE level = 'paid' AND EXISTS (SELECT 1 FROM h f WHERE f.user_id = h.user_id AND f.valid_from < h.valid_from)),
+days AS (
+  SELECT CAST((epoch_ms(coalesce(done, t)) - epoch_ms(valid_from)) // 86400000 AS INTEGER) AS day,
+         count(done) AS ended, count(*) - count(done) AS cut_off
+  FROM spells, last GROUP BY 1),
+risk AS (SELECT day, CAST(sum(ended + cut_off) OVER (ORDER BY day DESC) AS BIGINT) AS at_risk, ended, cut_off FROM days)
+SELECT day, at_risk, ended, cut_off, (SELECT product(1 - e.ended / e.at_risk) FROM risk e WHERE e.day <= r.day) AS survival FROM risk r
+"""
+
+
+def paths_to_cancellation(spark: SparkSession, root: str) -> DataFrame:
+    """Page sequences that many listeners go through in the session in which they cancel."""
+    return lifetimes.common_patterns(lifetimes.last_paths(listen_events(spark, root)))

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.timeparts import epoch_ms_to_timestamp
-from starmart.operators import reports, sessions, star
+from starmart.operators import changes, reports, sessions, staging, star
 from starmart.plans import etl, sql
 from starmart.schemas import SONGPLAYS, TableSpec
 from starmart.session import scratch_path, written_meanwhile
-from starmart.sources.tables import catalog_songs, listen_events
+from starmart.sources.tables import catalog_songs, listen_events, read_table
 
 
 def _warehouse(spark: SparkSession, label: str, extra: dict | None = None):
@@ -230,3 +230,32 @@ def users_level_history(spark: SparkSession, root: str) -> DataFrame:
         merged = merge_level_history(wh.read("level_history"), wh.read("staging_events"), batch)
         wh.replace("level_history", merged, f"history-{i + 1}", guarded=False)
     return wh.read("level_history").drop("_ts", "_event_id")
+
+
+DIMENSION_KEYS = {"users": "user_id", "songs": "song_id", "artists": "artist_id", "time": "start_time"}
+
+
+def dimension_changes(before: dict[str, DataFrame], after: dict[str, DataFrame], path: str) -> DataFrame:
+    """Keys that a new load of the dimensions adds, changes or removes.
+
+    The rows to delete and to insert are written to ``path``, one folder per table, so that copies elsewhere
+    can follow.  Keys come back as text."""
+    for table, key in DIMENSION_KEYS.items():
+        with written_meanwhile(changes.compared_rows(before[table], after[table], key), f"compared-{table}") as compared:
+            changes.row_changes(compared).write.partitionBy("action").parquet(f"{path}/{table}")
+            text = F.date_format(key, "yyyy-MM-dd HH:mm:ss.SSS") if table == "time" else F.col(key).cast("string")
+            found = changes.key_changes(compared, key).select(F.lit(table).alias("table_name"), text.alias("key_value"), "change", "rows_before", "rows_after")
+            found.write.parquet(f"{path}/_keys/{table}")
+    schema = "table_name string, key_value string, change string, rows_before long, rows_after long"
+    return before["users"].sparkSession.read.schema(schema).parquet(*(f"{path}/_keys/{table}" for table in DIMENSION_KEYS))
+
+
+def star_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """What the raw log and song files would change in the dimensions of the staged log and catalog."""
+    paths = staging.json_paths(read_table(spark, root, "log_paths"))
+    lines = staging.classify_log_lines(read_table(spark, root, "log_lines"), paths)
+    files = staging.parse_song_files(read_table(spark, root, "song_files"))
+    before = etl.star_builders(listen_events(spark, root), catalog_songs(spark, root))
+    with written_meanwhile(staging.loaded_log_rows(lines), "new-events") as events:
+        with written_meanwhile(staging.staged_songs(files), "new-songs") as songs:
+            return dimension_changes(before, etl.star_builders(events, songs), scratch_path(spark, "changes"))
