@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.text import SQL_SECONDS_SUM
 from starmart.functions.timeparts import epoch_ms_to_timestamp
 from starmart.operators import lifetimes, sessions, staging, star
+from starmart.session import written, written_meanwhile
 from starmart.sources.tables import listen_events, read_table
 
 
@@ -131,10 +132,12 @@ def plays_at_historic_level(spark: SparkSession, root: str) -> DataFrame:
     """Plays of the raw log with the level logged in the line and the one that the listener's history shows."""
     paths = staging.json_paths(read_table(spark, root, "log_paths"))
     lines = staging.classify_log_lines(read_table(spark, root, "log_lines"), paths)
-    plays = star.plays(lines.where((F.col("outcome") == staging.LOADED) & F.col("user_id").isNotNull())).select(
-        "file_path", "line_no", "user_id", epoch_ms_to_timestamp("ts").alias("start_time"), F.col("level").alias("logged_level")
-    )
-    return lifetimes.with_level_at(plays, sessions.users_level_history(listen_events(spark, root)))
+    lines = lines.select("file_path", "line_no", "outcome", "page", "user_id", "ts", "level")
+    with written_meanwhile(lines, "parsed-lines") as lines:  # filters then don't parse lines again
+        plays = star.plays(lines).where((F.col("outcome") == staging.LOADED) & F.col("user_id").isNotNull()).select(
+            "file_path", "line_no", "user_id", epoch_ms_to_timestamp("ts").alias("start_time"), F.col("level").alias("logged_level")
+        )
+        return written(lifetimes.with_level_at(plays, sessions.users_level_history(listen_events(spark, root))), "historic-levels")
 
 
 def subscription_survival(spark: SparkSession, root: str) -> DataFrame:

@@ -37,6 +37,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/starmart-{label}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, label: str, path: str | None = None) -> DataFrame:
+    """``df`` written to ``path``, or to a new shared scratch folder, and read back."""
+    path = path or scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def written_meanwhile(df: DataFrame, label: str) -> Iterator[DataFrame]:
     """``df`` written to a new shared scratch folder and read back, for the length of a ``with`` block.
@@ -47,7 +54,6 @@ def written_meanwhile(df: DataFrame, label: str) -> Iterator[DataFrame]:
     path = scratch_path(spark, label)
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     try:
-        df.write.parquet(path)
-        yield spark.read.schema(df.schema).parquet(path)
+        yield written(df, label, path)
     finally:
         folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
