@@ -1,8 +1,8 @@
 """Quality filter: rules vote on each document and a learned posterior decides.
 
-The rules are common heuristics for web text (length, repetition, symbols, shouting, lists).
-Few of them see any one kind of junk, so a document need not pass them all; how much a vote
-counts is learned from the corpus by :mod:`starmart.llm.voting`.
+The rules are common heuristics for web text (length, repetition, symbols, letters, shouting, lists).
+Most junk fails several of them and much good text fails one, so a document need not pass them all;
+how much a vote counts is learned from the corpus by :mod:`starmart.llm.voting`.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from starmart.llm.frames import bind, packed, saved, unpacked
 from starmart.llm.voting import learn_reliabilities, probability
 
 SPACE = r"[\x20\x09-\x0D]+"
+WORD = r"[^\x20\x09-\x0D]"  # one character of a word
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -76,11 +77,13 @@ def measures(text: Column) -> Column:
         line_counts.alias("lines"),
         long(F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>]", "")), "n_symbols"),
         long(F.length(text) - F.length(F.regexp_replace(text, r"[A-Z!]", "")), "n_loud"),
+        long(F.length(F.regexp_replace(text, r"[^\p{L}]++", "")), "n_letters"),
+        long(F.regexp_count(text, F.lit(rf"(?<!{WORD})(?:(?!\p{{L}}){WORD})++(?!{WORD})")), "n_letterless"),
     )
 
 
 # Chances of the votes (-1, 0, 1) on junk and on good text that a rule starts from.
-START = ((0.3, 0.2, 0.5), (0.002, 0.198, 0.8))
+START = ((0.2, 0.1, 0.7), (0.005, 0.145, 0.85))
 
 
 def votes(m: Column) -> dict[str, Column]:
@@ -102,6 +105,8 @@ def votes(m: Column) -> dict[str, Column]:
             (lines["n_dup_lines"] > 2) & (lines["n_dup_lines"] > 0.3 * lines["n_lines"]),
             lines["n_dup_lines"] <= 0.1 * lines["n_lines"],
         ),
+        "mostly_letters": rule(m["n_letters"] < 0.75 * words["word_chars"], m["n_letters"] > 0.9 * words["word_chars"]),
+        "real_words": rule(m["n_letterless"] > 0.2 * n, m["n_letterless"] < 0.05 * n),
         "usual_words": rule((length < 2) | (length > 15), (length >= 3) & (length <= 10)),
         "varied_words": rule(
             (words["n_words"] >= MIN_WORDS) & (words["n_distinct_words"] < F.sqrt(n)),
@@ -121,7 +126,7 @@ def judged(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -
     measured = saved(packed(docs, counts.alias("m"), keep=keep), "quality")
     vote = votes(F.col("m"))
     cast = measured.select(*(value.alias(name) for name, value in vote.items()))
-    model = learn_reliabilities(cast, {name: START for name in vote}, share=0.85)
+    model = learn_reliabilities(cast, {name: START for name in vote}, share=0.7)
     words = F.col("m.words")
     failed = (words["n_words"] < MIN_WORDS) | (
         100 * words["n_repeat_words"] > MAX_REPEATED_PERCENT * words["n_words"]

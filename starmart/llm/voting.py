@@ -16,21 +16,21 @@ def learn_reliabilities(
     votes: DataFrame,
     start: dict[str, tuple[tuple[float, float, float], tuple[float, float, float]]],
     share: float,
-    weight: float = 50.0,
+    weight: float = 1.0,
     steps: int = 100,
 ) -> tuple[float, dict[str, tuple[float, float, float]]]:
     """Log-odds for the true class: a bias, and per rule what a vote of -1, 0 or 1 adds.
 
     ``votes`` has one integer column per rule.  ``start`` gives each rule's assumed chances of
     voting (-1, 0, 1) on a false and on a true case, and ``share`` the assumed share of true
-    cases; they count as much as ``weight`` rows, and alone decide when ``votes`` is empty.  The
-    start is also the most that a rule may learn to vote against true cases: without that limit
-    one large, uniform kind of false case could pass for a kind of true ones.
+    cases; they count ``weight`` times as much as all rows, and alone decide when ``votes`` is empty.  A rule can thus learn that it is wrong about a large kind of true cases, as long as the others
+    don't agree with it there.
     """
     rules = list(start)
     rows = votes.groupBy(*rules).count().collect()
     seen = np.array([[r[x] for x in rules] for r in rows], int).reshape(-1, len(rules)) + 1
     count = np.array([r["count"] for r in rows], float)
+    weight = max(weight * count.sum(), 1.0)
     prior = np.array([start[r] for r in rules]).transpose(1, 0, 2)
     chance, true = prior, share
     for _ in range(steps):
@@ -39,9 +39,6 @@ def learn_reliabilities(
         mass = np.stack([count * (1 - belief), count * belief])
         cast = np.stack([(mass @ (seen == v)) for v in range(3)], axis=2)
         chance = (cast + weight * prior) / (mass.sum(axis=1) + weight)[:, None, None]
-        wrong = np.minimum(chance[1, :, 0], prior[1, :, 0])
-        rest = (1 - wrong) / chance[1, :, 1:].sum(axis=1)
-        chance[1] = np.column_stack([wrong, chance[1, :, 1:] * rest[:, None]])
         true = (mass[1].sum() + weight * share) / (count.sum() + weight)
     gain = np.log(chance[1] / chance[0])
     return float(np.log(true / (1 - true))), {r: tuple(map(float, gain[i])) for i, r in enumerate(rules)}

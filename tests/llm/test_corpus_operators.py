@@ -54,10 +54,10 @@ def test_quality_counts(docs):
         covered = {i + k for i, w in enumerate(windows) if times[w] > 1 for k in range(8)}
         lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
         failed = len(words) < 20 or 100 * len(covered) > 30 * len(words)
-        return len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(covered), failed
+        return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(covered), failed
 
     found = quality.judged(docs).select("doc_id", "quality.*")
-    names = ["doc_id", "n_words", "word_chars", "n_dup_lines", "n_repeat_words", "base_failed"]
+    names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     assert counted(found, *names) == Counter((k, *answer(t)) for k, t, _ in DOCS)
     assert found.where("base_failed and kept").count() == 0
 
@@ -69,6 +69,18 @@ def test_quality_finds_labelled_junk(spark, sf01):
     assert rate[0] < 0.1 and rate[1] > 0.9
 
 
+def test_a_large_clean_source_that_fails_one_rule_is_kept(spark, sf01):
+    """Tables full of bars, made up for the test, are a third of all rows."""
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text")
+    name = lambda i, k: hashlib.sha256(f"{i} {k}".encode()).hexdigest().translate(str.maketrans("0123456789", "ghijklmnop"))[:7]
+    rows = [(10**9 + i, "\n".join(f"|Town {name(i, k)} has|{name(k, i)} schools and markets|" for k in range(12))) for i in range(docs.count() // 2)]
+    found = quality.judged(docs.union(spark.createDataFrame(rows, docs.schema))).select("doc_id", "quality.kept")
+    labels = spark.read.parquet(f"{sf01}/labels.parquet").where("quality is not null")
+    assert found.where("doc_id >= 1000000000 and kept").count() == len(rows)
+    rate = {r["quality"]: r["kept"] for r in found.join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert rate[0] < 0.1 and rate[1] > 0.9
+
+
 def test_simhash_fingerprints_and_components(spark, docs):
     def answer(text):
         words = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
