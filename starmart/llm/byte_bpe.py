@@ -24,7 +24,6 @@ from starmart.llm.frames import packed, unpacked
 from starmart.llm.memory import Recent
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 1 << 19  # pieces remembered per worker, in each of two generations
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
@@ -91,7 +90,7 @@ def codec(lines: bytes) -> tuple[Callable[[list[str]], Iterator[list[int]]], Cal
     token = {rank: piece for piece, rank in ranks.items()}
     split = regex.compile(SPLIT).findall
     packed_ids = lambda piece: array("i", merge(piece.encode(), ranks)).tobytes()
-    known = Recent(packed_ids, REMEMBERED)
+    known = Recent(packed_ids)
 
     def encode(texts: list[str]) -> Iterator[list[int]]:
         return (array("i", known.joined(split(text))).tolist() for text in texts)

@@ -1,25 +1,35 @@
-"""Values that a worker computed lately, kept in bounded memory."""
+"""Values that a worker computed lately, kept in memory of a set size."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from sys import getsizeof
+
+ROOM = 128 << 20  # bytes of one generation
+LONGEST = 1024  # bytes of a key and its value; longer ones hardly return and are computed each time
+ENTRY = 100  # bytes that an entry takes besides
 
 
 class Recent(dict):
     """Computes the byte string of a key when it is first asked for, and forgets those not asked for lately.
 
-    Two generations of at most ``size`` values are kept.  When the newer one is full it becomes the
+    Two generations of at most ``room`` bytes are kept.  When the newer one is full it becomes the
     older, so frequent keys are never lost and a full memory costs no sorting.
     """
 
-    def __init__(self, compute: Callable[..., bytes], size: int):
-        self.compute, self.size, self.older = compute, size, {}
+    def __init__(self, compute: Callable[..., bytes], room: int = ROOM):
+        self.compute, self.room, self.used, self.older = compute, room, 0, {}
 
     def __missing__(self, key) -> bytes:
-        if len(self) >= self.size:
-            self.older = dict(self)
+        value = self.older.get(key) or self.compute(key)
+        size = getsizeof(key) + getsizeof(value)
+        if size > LONGEST:
+            return value
+        if self.used + size + ENTRY > self.room:
+            self.older, self.used = dict(self), 0
             self.clear()
-        value = self[key] = self.older.get(key) or self.compute(key)
+        self.used += size + ENTRY
+        self[key] = value
         return value
 
     def joined(self, keys: Iterable) -> bytes:

@@ -27,7 +27,6 @@ LENGTH = 2048
 END_ID = 1
 DIMENSIONS = 4
 BITS = 12  # per dimension
-REMEMBERED = 1 << 19  # words remembered per worker, in each of two generations
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 # Punctuation after a letter; an apostrophe may belong to the letters after it.
 word_end = re.compile(rb"[!-&(-/:-@\[-`{-~](?<=[a-z].)", re.S).sub
@@ -89,7 +88,7 @@ def _encoder(definition: str) -> Callable[[list[bytes]], list[bytes]]:
             return array("I", [t.id for t in merged(text.translate(written))]).tobytes()
         return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    known = Recent(encode_word, REMEMBERED)
+    known = Recent(encode_word)
 
     def encode(texts: list[bytes]) -> list[bytes]:
         return [known.joined(word_end(rb" \g<0>", text.translate(LOWER)).split()) for text in texts]

@@ -72,13 +72,7 @@ def base_spans(text: Column) -> Column:
 
 def _candidates(text: Column) -> Column:
     """Strings that may be personal, each with the 24 characters before it."""
-
-    def context(x: Column) -> Column:
-        begin = F.greatest(x["start"] - 24, F.lit(0))
-        before = F.substr(text, begin + 1, x["start"] - begin)
-        return F.struct(*(x[n].alias(n) for n in ("start", "end", "text")), before.alias("before"))
-
-    return F.transform(found(text, CANDIDATE), context)
+    return found(text, CANDIDATE, before=24)
 
 
 def _votes(x: Column) -> dict[str, Column]:
