@@ -271,17 +271,17 @@ def test_url_verdicts_follow_aliases(spark):
 def test_page_text(spark):
     page = (
         '<html><head><title>T</title><style>p{{}}</style></head><body><nav><ul><li>Menu</ul></nav><div class="ad">Buy</div>'
-        '<article><h1>Title {0}</h1><p>One &amp; <b>two<br>three<p>  four\n five</p><form>Mail me</form>'
+        '<article><h1>Title {0}</h1><p>One &amp; <b>two<br>three {0}<p>  four\n five {0}</p><form>Mail me</form>'
         '<div class="comments"><p>First!</p></div></article><footer>(c)</footer>'
     )
-    soup = "<body><div class=top-menu>Home</div><div class=text><div><p>Long text of page {0} goes here.</p><p>More.</p></div></div></body>"
+    soup = "<body><div class=top-menu>Home</div><div class=text><div><p>Long text of page {0} goes here.</p><p>More {0}.</p></div></div></body>"
     rows = [(i, f"http://a.test/{i}", page.format(i)) for i in range(5)]
     rows += [(10 + i, f"http://b.test/{i}", soup.format(i)) for i in range(5)]
     rows += [(20, None, None), (21, "http://c.test/", "just text < 5 &lt; 6"), (22, "x", "")]
     found = page_text.extracted(spark.createDataFrame(rows, "page_id long, url string, html string"))
     got = {r["page_id"]: r["text"] for r in found.collect()}
-    assert got[3] == "Title 3\nOne & two three\nfour five"
-    assert got[12] == "Long text of page 2 goes here.\nMore."
+    assert got[3] == "Title 3\nOne & two three 3\nfour five 3"
+    assert got[12] == "Long text of page 2 goes here.\nMore 2."
     assert (got[20], got[21], got[22]) == ("", "just text < 5 < 6", "")
 
 
@@ -297,10 +297,39 @@ def test_page_wrappers_keep_their_article():
     ]
     want = "The whole article stands here, in full.\nIt has a second paragraph."
     assert [page_text.main_text(page, None) for page in pages] == [want] * 4
-    parts = "".join(f'<div class="text-widget">Part {i} of the article.</div>' for i in range(3))
+    parts = "".join(f'<div class="text-part">Part {i} of the article.</div>' for i in range(3))
     assert page_text.main_text(f"<body>{parts}</body>", None).count("Part") == 3
 
 
+def test_page_markup_is_read_as_browsers_do():
+    text = page_text.main_text
+    assert text('<p class="x"">one<p title=don\'t>two</p><p data-x=\'a>b\'>three</p><p>isn\'t 1 < 2</p>') == "one\ntwo\nthree\nisn't 1 < 2"
+    assert text("<table><tr><td>a<td>b<tr><th>c</table><dl><dt>d<dd>e</dl>") == "a\nb\nc\nd\ne"
+    items = text("<ul>" + "<li>item" * 100_000)
+    assert items == "\n".join(["item"] * 100_000)
+    assert text("<div>x" * 20_000).count("x") == 20_000
+
+
+def test_named_parts_are_left_out_whatever_their_size():
+    comments = "".join(f"<div class=comment><p>Reader {i} has a lot to say about this.</p></div>" for i in range(30))
+    page = "<body><article><h1>Short</h1><p>A brief note.</p>{0}</article>{1}</body>"
+    thread = f'<section id="comments">{comments}</section>'
+    assert page_text.main_text(page.format(thread, "")) == page_text.main_text(page.format("", thread)) == "Short\nA brief note."
+    parts = '<div class="social-science">Study</div><div class="article-header"><h2>Head</h2></div><div class="site-header-2">Menu</div><div class="ad-slot">Buy</div>'
+    assert page_text.main_text(f"<body>{parts}</body>") == "Study\nHead"
+    assert page_text.main_text("<body><nav>Home</nav><article></article><footer>(c)</footer></body>") == ""
+
+
+def test_text_that_a_host_repeats_in_every_article_is_template(spark):
+    """The notice stands once on every page; a sentence that only most pages share is content, as is a page's own copy."""
+    page = "<body><div><h1>Title {0}</h1><p>{1}</p><p>This story is free for members.</p><p>Body {0}.</p></div></body>"
+    rows = [(i, "http://a.test/x", page.format(i, "Shared." if i else "Own.")) for i in range(5)]
+    rows += [(10 + i, "http://copies.test/", page.format(7, "Same.")) for i in range(4)]
+    found = {r["page_id"]: r["text"] for r in page_text.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[3] == "Title 3\nShared.\nBody 3." and found[0] == "Title 0\nOwn.\nBody 0."
+    assert found[12] == "Title 7\nSame.\nThis story is free for members.\nBody 7."
+
+
 def test_vector_links_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "BLOCK", 16)  # many blocks from few rows
     rng = np.random.default_rng(5)
