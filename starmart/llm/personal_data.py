@@ -25,9 +25,20 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BASE = ["email", "ip", "card", "phone"]
 ADDED = ["secret", "identity"]
 
-# Strings that may be keys or identity numbers: long runs, or groups of digits.
-CANDIDATE = r"(?<![A-Za-z0-9_+/.-])(?:[A-Za-z0-9_+/-]{16,}+=*+|[0-9]{2,}+(?:[\x20./-][0-9A-Z]{2,}+)++)"
-SECRET_WORDS = r"(?i)(?:key|secret|token|passw|pwd|credential|auth|bearer|private)"
+# Strings that may be keys or identity numbers: long runs, groups of digits, and what is assigned to a telling word.
+TOLD = (
+    "password|passwort|passwd|passcode|pwd|pin|secret|token|key|login|credentials?|passport|passport no|passport no[.]|passport number|ssn|iban"
+    "|tax id|account|account no|account no[.]|account number|phone|tel|mobile|fax|cell"
+)
+ASSIGNED = r"(?<=[:=#][\x20\"']{0,2})"
+CANDIDATE = (
+    r"(?:(?<![A-Za-z0-9_+/.-])(?:[A-Za-z0-9_+/-]{16,}+=*+|[0-9]{2,}+(?:[\x20./-][0-9A-Z]{2,}+)++)"
+    rf"|(?<![^\x20:=#\"']){ASSIGNED}(?<=(?i:{TOLD})\x20{{0,2}}[:=#][\x20\"']{{0,2}})[^\s\"',;]{{4,}}[^\s\"',;.:)])"
+)
+# The string itself, looked up: how issued keys begin and the most used passwords, and values that say nothing.
+KNOWN_STRINGS = r"^(?:AKIA|ASIA|ghp_|gho_|github_pat_|glpat-|sk_live_|rk_live_|xox[abp]-|AIza|eyJ|hf_|npm_)|^(?i:123456\d*|password\d*|qwerty\d*|letmein|iloveyou|abc123|admin123)$"
+EMPTY_STRINGS = r"^(?i:required|optional|unknown|example|default|hidden|string|values?|false|undefined|disabled|enabled|forgotten|changed|reset|expired|invalid|missing|wrong)$|^[*x.•_-]+$"
+SECRET_WORDS = r"(?i)(?:key|secret|token|passw|passcode|pin[\x20:=]|pwd|credential|auth|bearer|private)"
 IDENTITY_WORDS = r"(?i)(?:ssn|social|passport|iban|account|konto|cuenta|compte|tel|phone|mobile|fax|tax id|licen[cs]e no)"
 HARMLESS_WORDS = r"(?i)(?:version|isbn|issn|page|vol|figure|chapter|section|sha|commit|checksum|http|www|release)"
 
@@ -84,6 +95,7 @@ def _votes(x: Column) -> dict[str, Column]:
         "shape": rule(mixed | text.rlike(r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), ~text.rlike("[0-9]")),
         "words": rule(before.rlike(SECRET_WORDS) | before.rlike(IDENTITY_WORDS), before.rlike(HARMLESS_WORDS)),
         "assigned": rule(before.rlike(r"[=:][\x20\"']*$"), before.rlike(r"[A-Za-z,][\x20]$")),
+        "listed": rule(text.rlike(KNOWN_STRINGS), text.rlike(EMPTY_STRINGS)),
         "variety": rule(
             F.size(F.array_distinct(F.split(text, ""))) >= 11, F.size(F.array_distinct(F.split(text, ""))) < 6
         ),
@@ -102,6 +114,8 @@ def _features(x: Column) -> dict[str, Column]:
         "quoted": before.rlike("[\"']$"),
         "told": before.rlike(SECRET_WORDS) | before.rlike(IDENTITY_WORDS),
         "harmless": before.rlike(HARMLESS_WORDS),
+        "known": text.rlike(KNOWN_STRINGS),
+        "empty": text.rlike(EMPTY_STRINGS),
     }
     return {name: value.cast("int") for name, value in marks.items()}
 

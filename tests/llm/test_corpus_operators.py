@@ -185,6 +185,20 @@ def test_secrets_are_learned_from_context(spark):
     assert all(added[i] == [(11, 51)] for i in added)
 
 
+def test_short_secrets_after_telling_words(spark, sf01):
+    """The secrets and numbers are made up for the test; the corpus around them teaches the labelers."""
+    told = {
+        "Your password: Tr0ub4dor for the site.": "Your password: [SECRET] for the site.",
+        "Passport no: X12345678, Madrid.": "Passport no: [IDENTITY], Madrid.",
+        "phone: 5550101234": "phone: [IDENTITY]",
+    }
+    clean = ["password: required", "Note: remember the milk.", "Key: the lock and chapter 12", "Score: 12345 points", "login = optional"]
+    rows = [(10**9 + i, text) for i, text in enumerate([*told, *clean])]
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {r["doc_id"] - 10**9: r["text"] for r in personal_data.redacted(docs).where("doc_id >= 1000000000").collect()}
+    assert [found[i] for i in range(len(rows))] == [*told.values(), *clean]
+
+
 def test_license_phrases(docs):
     found = {r["row"]: r for r in licenses.scanned(docs).collect()}
     r = found[9]
