@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.timeparts import epoch_ms_to_timestamp
-from starmart.operators import changes, reports, sessions, staging, star
+from starmart.operators import changes, keyed_star, reports, sessions, staging, star
 from starmart.plans import etl, sql
 from starmart.schemas import SONGPLAYS, TableSpec
 from starmart.session import scratch_path, written_meanwhile
@@ -34,6 +34,15 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     return etl.appended_counts(spark, counts)
 
 
+def build_keyed_star(spark: SparkSession, root: str) -> DataFrame:
+    """Write the star schema whose declared keys hold, dimensions first, and return its songplays."""
+    wh = _warehouse(spark, "keyed-star")
+    with written_meanwhile(keyed_star.single_plays(listen_events(spark, root)), "single-plays") as plays:
+        for table, rows in keyed_star.keyed_star(plays, catalog_songs(spark, root)).items():
+            wh.append(table, rows, id_column="songplay_id" if table == "songplays" else None, guarded=False)
+    return wh.read("songplays")
+
+
 def erase_cancelled_listeners(spark: SparkSession, root: str) -> DataFrame:
     """Write the three tables that hold listener data, then erase everyone who cancelled from them."""
     wh = _warehouse(spark, "erasure")

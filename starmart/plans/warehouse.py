@@ -86,7 +86,10 @@ class Warehouse:
         p = self._Path(self._ledger)
         if not self._fs.exists(p):
             return []
-        found = [Commit.parse(s.getPath().getName()) for s in self._fs.listStatus(p)]
+        jvm = self.spark.sparkContext._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(p))
+        names = jvm.org.apache.commons.lang3.ArrayUtils.toString(paths).strip("{}").split(",")  # one call for all markers
+        found = [Commit.parse(name.rpartition("/")[2]) for name in names]
         return sorted((c for c in found if c is not None), key=lambda c: c.seq)
 
     def _commit(self, op: str, table: str, label: str = "", batch: str = "", rows: int = 0,
