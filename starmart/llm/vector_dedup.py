@@ -1,9 +1,9 @@
 """Near-duplicate vectors by an exact cosine threshold, compared through nested balls.
 
-Distinct vectors are gathered around centres and cut into blocks of neighbours; a block is a ball,
-groups of blocks are larger balls.  Two balls are only opened if their centres are near enough for
-a link between them, first among groups, then among blocks.  Inside a block the same descent goes on
-over a small cover tree with halving radii, and the pairs that are left are compared exactly.
+Distinct vectors are gathered around centres and cut into blocks of neighbours; a block is a ball.
+Two balls are only opened if their centres are near enough for a link between them.  Inside a block
+the same descent goes on over a small cover tree with halving radii, and the pairs that are left are
+compared exactly.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from starmart.operators.graph import connected_components
 MIN_COSINE = 0.9
 CENTRES = 256  # drawn from all vectors to order them; any choice gives the same links
 BLOCK = 1024  # vectors per block
-GROUP = 32  # blocks per group
 SLACK = 1e-9  # for rounding in the bounds; links themselves are decided by the cosine
 
 
@@ -128,22 +127,15 @@ def _apart(a: str, b: str):
 
 
 def block_pairs(blocks: DataFrame, min_cosine: float) -> DataFrame:
-    """``(a, b)`` with a <= b: the blocks that may hold a link, found from groups downwards."""
+    """Each two blocks that may hold a link, once, with their columns as ``<name>_a`` and ``<name>_b``.
+
+    Tasks read the blocks from where they are written and drop pairs too far apart before copying them, so
+    no block is shuffled however many others it meets.
+    """
     most = float(np.sqrt(2 - 2 * min_cosine)) + 1e-6
-    groups = blocks.groupBy("group").agg(F.min_by("centre", "block").alias("centre"))
-    own = blocks.join(groups.withColumnRenamed("centre", "middle"), "group")
-    reach = own.groupBy("group").agg(F.max(_apart("middle", "centre") + F.col("reach")).alias("reach"))
-    groups = saved(groups.join(reach, "group"), "vector-groups")
-    last = groups.agg(F.max("group")).first()[0]
-    ahead = groups.select("group", "centre", "reach", F.explode(F.sequence("group", F.lit(last))).alias("other"))
-    others = groups.toDF("other", "other_centre", "other_reach")
-    near = _apart("centre", "other_centre") <= F.col("reach") + F.col("other_reach") + most
-    open_groups = ahead.join(others, "other").where(near).select("group", "other")
-    left = blocks.select("group", F.col("block").alias("a"), "centre", "reach")
-    right = blocks.select(
-        F.col("group").alias("other"), F.col("block").alias("b"), F.col("centre").alias("other_centre"), F.col("reach").alias("other_reach")
-    )
-    return open_groups.join(left, "group").join(right, "other").where("a <= b").where(near).select("a", "b")
+    sides = [blocks.select(*(F.col(name).alias(f"{name}_{side}") for name in blocks.columns)) for side in "ab"]
+    near = _apart("centre_a", "centre_b") <= F.col("reach_a") + F.col("reach_b") + most
+    return sides[0].join(sides[1], (F.col("block_a") <= F.col("block_b")) & near)
 
 
 def _compare(min_cosine: float):
@@ -157,7 +149,7 @@ def _compare(min_cosine: float):
         for batch in batches:
             for row in batch.to_dict("records"):
                 nodes, copies, left, tree = read(row, "a")
-                if row["a"] == row["b"]:
+                if row["block_a"] == row["block_b"]:
                     i, j = linked_pairs(left, tree, left, tree, min_cosine)
                     i, j = i[i != j], j[i != j]
                 else:
@@ -221,12 +213,7 @@ def near_duplicate_vectors(
     )
     number = F.col("part").cast("long") * (1 << 20) + F.col("nth")
     blocks = saved(blocks.withColumn("block", number), "vectors-blocks")
-    small = blocks.select("block", "centre", "reach", F.floor(F.col("part") * 8 / GROUP).alias("group"))
-    pairs = block_pairs(small, min_cosine)
-    content = ["nodes", "copies", "vectors", "tree"]
-    for side in "ab":
-        own = blocks.select(F.col("block").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in content))
-        pairs = pairs.join(own, side)
+    pairs = block_pairs(blocks.drop("part", "nth"), min_cosine)
     found = saved(pairs.mapInPandas(_compare(min_cosine), "node bigint, links bigint, hub bigint"), "vectors-links")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("hub").alias("b")))

@@ -199,6 +199,13 @@ def test_short_secrets_after_telling_words(spark, sf01):
     assert [found[i] for i in range(len(rows))] == [*told.values(), *clean]
 
 
+def test_block_pairs_need_no_shuffle(spark):
+    blocks = spark.createDataFrame([(i, [float(i), 0.0], 0.1) for i in range(6)], "block long, centre array<double>, reach double")
+    pairs = vector_dedup.block_pairs(blocks, 0.5)
+    assert {(r["block_a"], r["block_b"]) for r in pairs.collect()} == {(i, j) for i in range(6) for j in (i, i + 1) if j < 6}
+    assert "hashpartitioning" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_license_phrases(docs):
     found = {r["row"]: r for r in licenses.scanned(docs).collect()}
     r = found[9]
