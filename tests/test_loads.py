@@ -180,6 +180,16 @@ def test_similar_pairs_equal_all_pairs(spark):
     assert {(r["ia"], r["ib"]) for r in found.collect()} == want
 
 
+def test_unlike_sets_are_dropped_where_they_meet(spark):
+    """Thirty sets share their rarest member only; none of their pairs may reach the exact comparison."""
+    rows = [(i, m) for i in range(30) for m in [0, *range(1000 * i + 1, 1000 * i + 30)]]
+    sketches = spark.createDataFrame(rows, "i long, m long").groupBy("i").agg(*graph._parities("m"))
+    a, b = sketches.alias("a"), sketches.alias("b")
+    bits = sum((F.bit_count(F.col(f"a.w{w}").bitwiseXOR(F.col(f"b.w{w}"))) for w in range(graph.WORDS)), F.lit(0))
+    least, most = a.join(b, F.col("a.i") < F.col("b.i")).agg(F.min(bits), F.max(bits)).first()
+    assert 60 / 3 < least and most <= 58
+
+
 @pytest.mark.parametrize("hubs", [1, 3])
 def test_overlap_components_equal_all_pairs(spark, hubs):
     sets = {i: {0, 1, 2} | {10 * (i // 4) + k for k in range(i % 7)} for i in range(1, 60)}
