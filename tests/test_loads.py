@@ -220,6 +220,14 @@ def test_unconverged_ranks_are_an_error(spark):
         graph.pagerank(nodes, edges, max_iter=2)
 
 
+def test_ranks_of_a_long_ring_settle(spark):
+    """Plans must not grow with the number of iterations: this graph takes over a dozen."""
+    nodes = spark.createDataFrame([(i,) for i in range(12)], "id long")
+    edges = spark.createDataFrame([(i, (i * k + 1) % 12, 1.0) for i in range(12) for k in (1, 2)], "src long, dst long, weight double")
+    ranks = graph.pagerank(nodes, edges, tol=1e-3)
+    assert ranks.count() == 12 and abs(ranks.agg(F.sum("rank")).first()[0] - 1) < 1e-9
+
+
 def test_hot_listeners_are_dealt_over_tasks(spark, sf01):
     plan = activity.churned_users(listen_events(spark, sf01))._jdf.queryExecution().optimizedPlan().toString()
     assert "_part" in plan
