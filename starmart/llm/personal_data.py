@@ -132,13 +132,13 @@ def personal_spans(docs: DataFrame, text: str = "text", keep: list[str] | None =
     span.  A null text is empty and has none.
     """
     value = F.coalesce(F.col(text), F.lit(""))
-    some = value.rlike("[0-9@]")  # no span lacks both
+    some = value.rlike("[0-9@]")  # no base span lacks both
     spans = "array<struct<kind:string,start:int,end:int>>"
     strings = "array<struct<start:int,end:int,text:string,before:string>>"
     rows = packed(
         docs,
         F.when(some, base_spans(value)).otherwise(F.array()).cast(spans).alias("base"),
-        F.when(some, _candidates(value)).otherwise(F.array()).cast(strings).alias("open"),
+        _candidates(value).cast(strings).alias("open"),
         keep=keep,
     )
     rows = saved(rows, "personal-data")

@@ -199,6 +199,14 @@ def test_short_secrets_after_telling_words(spark, sf01):
     assert [found[i] for i in range(len(rows))] == [*told.values(), *clean]
 
 
+def test_secrets_in_texts_without_digits(spark, sf01):
+    """The password is made up for the test; the corpus around it teaches the labelers."""
+    made_up = "The secret key = \"ghp_QwErTyUiOpAsDfGhJkLzXcVb\" is ours."
+    rows = spark.createDataFrame([(10**9, made_up)], "doc_id long, text string")
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").union(rows)
+    assert personal_data.redacted(docs).where("doc_id = 1000000000").first()["text"] == 'The secret key = "[SECRET]" is ours.'
+
+
 def test_block_pairs_need_no_shuffle(spark):
     blocks = spark.createDataFrame([(i, [float(i), 0.0], 0.1) for i in range(6)], "block long, centre array<double>, reach double")
     pairs = vector_dedup.block_pairs(blocks, 0.5)
