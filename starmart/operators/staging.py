@@ -84,7 +84,8 @@ def classify_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
             extracted.append(F.expr(f"schema_of_variant(variant_get(_v, {_sql_literal(path)}))").alias(f"_k{i}"))
         if isinstance(types[name], T.DoubleType):
             extracted.append(_value(path, "double").alias(f"_d{i}"))
-    parsed = parsed.select(*origin, one_object.alias("_one"), *extracted)
+    # a generated row, unlike a projection, is not computed again for each condition put on its columns
+    parsed = parsed.select(*origin, F.inline(F.array(F.struct(one_object.alias("_one"), *extracted))))
     one_object = F.col("_one")
     values, problems = [], []
     for i, name in enumerate(LOG_COLUMNS):

@@ -160,3 +160,8 @@ def test_song_files(spark):
     by_id = {r.song_id: r for r in rows}
     assert by_id["SO1"].year == 1999 and by_id["SO1"].duration == 200.0
     assert by_id["SO2"].artist_name == "Café" and by_id["SO2"].year == 0
+
+
+def test_conditions_on_typed_values_parse_no_line_again(spark, sf001):
+    plan = files.late_log_lines(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("parseJson") <= 2
