@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starmart.llm.components import star_edges
 from starmart.llm.frames import packed, saved, unpacked
 from starmart.operators.graph import connected_components
+from starmart.session import few_rows_at_once
 
 MIN_COSINE = 0.9
 CENTRES = 256  # drawn from all vectors to order them; any choice gives the same links
@@ -214,7 +215,8 @@ def near_duplicate_vectors(
     number = F.col("part").cast("long") * (1 << 20) + F.col("nth")
     blocks = saved(blocks.withColumn("block", number), "vectors-blocks")
     pairs = block_pairs(blocks.drop("part", "nth"), min_cosine)
-    found = saved(pairs.mapInPandas(_compare(min_cosine), "node bigint, links bigint, hub bigint"), "vectors-links")
+    with few_rows_at_once(spark):
+        found = saved(pairs.mapInPandas(_compare(min_cosine), "node bigint, links bigint, hub bigint"), "vectors-links")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("hub").alias("b")))
     known = distinct.select("node", "copies", "first").join(links, "node", "left").join(groups, "node", "left")
