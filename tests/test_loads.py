@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -247,3 +248,10 @@ def test_quarantine_counts_agree_with_the_load(spark, sf01):
     found = findings.quarantine_summary(spark, sf01).groupBy("source").agg(F.sum("quarantined").alias("n")).collect()
     lines = staging.classify_log_lines(read_table(spark, sf01, "log_lines"), PATHS).where("outcome = 'quarantined'").count()
     assert {r["source"]: r["n"] for r in found}["log"] == lines
+
+
+def test_each_pair_of_blocks_gives_only_the_best_unheard_songs():
+    block = pd.DataFrame({"listeners": [[7, 9]], "tastes": [[1.0, 2.0]], "heard": [[3, 8, 0]], "n_heard": [[2, 1]],
+                          "songs": [[0, 1, 2, 3]], "traits": [[1.0, 2.0, 2.0, 5.0]]})
+    found = pd.concat(models._best_unheard(2)(iter([block])))
+    assert list(found.itertuples(index=False, name=None)) == [(7, 1, 2.0), (7, 2, 2.0), (9, 3, 10.0), (9, 1, 4.0)]
