@@ -179,3 +179,20 @@ def test_a_hot_listener_is_written_by_several_tasks(spark, tmp_path):
     joined = written.hint("merge").join(other, "user_id")
     assert joined.count() == len(rows)
     assert "Exchange hashpartitioning(user_id" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_small_song_files_share_tasks(spark, tmp_path, monkeypatch):
+    for i in range(1500):
+        (tmp_path / f"{i}.json").write_text(json.dumps(song(i)))
+    tasks, written = {}, etl.written_meanwhile
+
+    def recorded(rows, label):
+        tasks[label] = rows.rdd.getNumPartitions()
+        return written(rows, label)
+
+    monkeypatch.setattr(etl, "written_meanwhile", recorded)
+    wh = etl.open_warehouse(spark, scratch_path(spark, "small-files"))
+    etl.ensure_tables(wh)
+    etl.stage_song_catalog(wh, str(tmp_path))
+    assert wh.row_count("staging_songs") == 1500
+    assert tasks["parsed-songs"] <= spark.sparkContext.defaultParallelism + 1
