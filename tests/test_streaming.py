@@ -88,3 +88,22 @@ def test_late_rows_split_level_runs(spark):
         batch = spark.createDataFrame(rows[90 if end == 150 else 150 if end == 200 else 0 : end], schema)
         history = tables.merge_level_history(history, staged, batch).checkpoint()
     assert rows_of_spark(history) == rows_of_spark(whole)
+
+
+def test_only_stored_rows_that_may_recur_are_compared_whole(spark, monkeypatch):
+    folder, compared = scratch_path(spark, "resent"), []
+    for ids in ([1, 2, 3, 4], [13, 15]):  # made-up requests, of which the one of listener 3 is sent again
+        rows = spark.createDataFrame([(i, i % 10, 1000.0) for i in ids], "event_id long, user_id int, ts double")
+        rows.coalesce(1).write.mode("append").parquet(folder)
+    written = jobs.written_meanwhile
+
+    def recorded(rows, label):
+        if label == "rows-seen":
+            compared.append(rows.count())
+        return written(rows, label)
+
+    monkeypatch.setattr(jobs, "written_meanwhile", recorded)
+    wh = jobs.open_stream_warehouse(spark, scratch_path(spark, "stream"))
+    jobs.start_dedupe_events(wh, jobs.staged_event_stream(spark, folder), f"{wh.root}/_checkpoint").awaitTermination()
+    assert compared == [0, 1]
+    assert sorted(r["event_id"] for r in jobs.dedupe_events_result(wh).collect()) == [1, 2, 3, 4, 15]
