@@ -3,7 +3,7 @@
 Log lines (the largest input) are parsed on the JVM with Spark's VARIANT functions.  Spark's
 JSON parsers stop after the first complete value and ignore what follows, so a line counts as
 exactly one value only if it also parses when wrapped as ``[line]`` and as ``{"k": line}``:
-trailing text can close at most one of those two wrappers.  Values are then read by the JSON
+trailing text can close at most one of those two wrappers, and a list only with a ``]``.  Values are then read by the JSON
 paths of the path list, in column order, and coerced:
 
 * integer columns take a JSON integer or a quoted integer; an empty string is NULL;
@@ -49,10 +49,44 @@ def _sql_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _value(path: str, as_type: str | None = None) -> Column:
-    if as_type is None:
-        return F.expr(f"variant_get(_v, {_sql_literal(path)})")
-    return F.expr(f"try_variant_get(_v, {_sql_literal(path)}, '{as_type}')")
+_TOP_LEVEL_KEY = re.compile(r"\$\.(\w+)|\$\['([^'\\]+)'\]")
+
+
+def _logged_values(line_columns: list[str], paths: list[str]) -> list[Column]:
+    """Generator of one row with the value at each path of the object in ``_listed``: the text of string
+    columns, VARIANT for others.
+
+    Finding one key reads the object's keys one by one, so all top-level keys are read in one go."""
+    fields, together, alone = {}, [], []
+    for i, path in enumerate(paths):
+        kind = "STRING" if _is_text(i) else "VARIANT"
+        match = _TOP_LEVEL_KEY.fullmatch(path)
+        key = match and (match[1] or match[2])
+        if key and key not in fields and "`" not in key:
+            fields[key] = f"`{key}`: {kind}"
+            together.append(f"_v{i}")
+        else:
+            alone.append(F.expr(f"try_variant_get(_listed, {_sql_literal('$[0]' + path[1:])}, '{kind}')").alias(f"_v{i}"))
+    if not together:
+        return [*line_columns, *alone]
+    row = F.expr(f"try_variant_get(_listed, '$[0]', {_sql_literal('STRUCT<' + ', '.join(fields.values()) + '>')})")
+    return [*line_columns, *alone, F.inline(F.array(row)).alias(*together)]
+
+
+def _is_text(i: int) -> bool:
+    return isinstance(STAGING_EVENTS.schema[LOG_COLUMNS[i]].dataType, T.StringType)
+
+
+def _coerced(i: int) -> Column:
+    """The typed value of log column ``i``, from its VARIANT and the name of its kind."""
+    value, kind = f"_v{i}", F.col(f"_k{i}")
+    # a JSON integer is read as it is, since casts inside of VARIANT functions are slow
+    whole = F.when(kind == "BIGINT", F.expr(f"try_variant_get({value}, '$', 'BIGINT')"))
+    if isinstance(STAGING_EVENTS.schema[LOG_COLUMNS[i]].dataType, T.IntegerType):
+        text = F.when(kind == "STRING", F.expr(f"try_variant_get({value}, '$', 'STRING')"))
+        return F.coalesce(whole.try_cast("int"), F.when(F.regexp_like(text, F.lit(_INT_TEXT)), text.try_cast("int")))
+    numeric = F.regexp_like(kind, F.lit(f"^({'|'.join(_NUMERIC_TYPES)})"))
+    return F.coalesce(whole.cast("double"), F.when(numeric, F.expr(f"try_variant_get({value}, '$', 'DOUBLE')")))
 
 
 def classify_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
@@ -63,69 +97,32 @@ def classify_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
     origin = lines.columns
     if len(paths) != len(LOG_COLUMNS):
         raise ValueError(f"the JSON path list must hold {len(LOG_COLUMNS)} paths, found {len(paths)}")
-    types = {f.name: f.dataType for f in STAGING_EVENTS.schema.fields}
     line = F.col("line")
-    parsed = lines.select(
+    # without a "]", nothing in the line can end the list early, so one look at the list tells whether it holds one value
+    alone = F.when(F.contains(line, F.lit("]")), F.expr("try_parse_json('{\"k\":' || line || '}')").isNotNull())
+    alone = alone.otherwise(F.expr("variant_get(_listed, '$[1]')").isNull())
+    one_object = F.col("_listed").isNotNull() & F.regexp_like(line, F.lit(r"^[ \t\r\n]*\{")) & alone
+    parsed = lines.select(*origin, F.expr("try_parse_json('[' || line || ']')").alias("_listed"))
+    parsed = parsed.select("*", one_object.alias("_one"))
+    # Generated rows, unlike projections, are not computed again for each condition put on their columns.  Each
+    # also starts a new method in Spark's generated code; the JVM leaves methods of over 8,000 bytes uncompiled.
+    parsed = parsed.select(*_logged_values([*origin, "_one"], paths))
+    numbers = [i for i in range(len(LOG_COLUMNS)) if not _is_text(i)]
+    parsed = parsed.select("*", *[F.expr(f"schema_of_variant(_v{i})").alias(f"_k{i}") for i in numbers])
+    values = [(F.col(f"_v{i}") if _is_text(i) else _coerced(i)).alias(name) for i, name in enumerate(LOG_COLUMNS)]
+    empty = "_k{0} = 'VOID' OR _k{0} = 'STRING' AND try_variant_get(_v{0}, '$', 'STRING') = ''"
+    logged = [(~F.expr(empty.format(i))).alias(f"_l{i}") for i in numbers]
+    typed = parsed.select(*origin, "_one", F.inline(F.array(F.struct(*values, *logged))))
+    fault = F.when(F.regexp_like(line, F.lit(r"^\s*$")), F.lit(SKIPPED)).when(~F.col("_one"), F.lit("not exactly one JSON object"))
+    for i in numbers:
+        fault = fault.when(F.col(LOG_COLUMNS[i]).isNull() & F.col(f"_l{i}"), F.lit(f"bad value for {LOG_COLUMNS[i]}"))
+    typed = typed.select(*origin, F.inline(F.array(F.struct(fault.alias("_fault"), *LOG_COLUMNS))))
+    fault = F.col("_fault")
+    return typed.select(
         *origin,
-        F.expr("try_parse_json('{\"k\":' || line || '}')").alias("_wrapped"),
-        F.expr("try_parse_json('[' || line || ']')").alias("_listed"),
-    ).select(
-        "*", F.expr("variant_get(_wrapped, '$.k')").alias("_v"),
-    )
-    blank = F.regexp_like(line, F.lit(r"^\s*$"))
-    one_object = (
-        F.col("_wrapped").isNotNull() & F.col("_listed").isNotNull() & F.regexp_like(line, F.lit(r"^[ \t\r\n]*\{"))
-    )
-    # read every path once: its text, and for numeric columns its JSON type and double value
-    extracted = []
-    for i, (name, path) in enumerate(zip(LOG_COLUMNS, paths)):
-        extracted.append(_value(path, "string").alias(f"_t{i}"))
-        if not isinstance(types[name], T.StringType):
-            extracted.append(F.expr(f"schema_of_variant(variant_get(_v, {_sql_literal(path)}))").alias(f"_k{i}"))
-        if isinstance(types[name], T.DoubleType):
-            extracted.append(_value(path, "double").alias(f"_d{i}"))
-    # a generated row, unlike a projection, is not computed again for each condition put on its columns
-    parsed = parsed.select(*origin, F.inline(F.array(F.struct(one_object.alias("_one"), *extracted))))
-    one_object = F.col("_one")
-    values, problems = [], []
-    for i, name in enumerate(LOG_COLUMNS):
-        t = types[name]
-        text = F.col(f"_t{i}")
-        if isinstance(t, T.IntegerType):
-            whole = F.col(f"_k{i}").isin("BIGINT", "STRING") & F.regexp_like(text, F.lit(_INT_TEXT))
-            as_int = F.when(whole, F.expr(f"try_cast(_t{i} AS INT)"))
-            bad = text.isNotNull() & (text != "") & as_int.isNull()
-            values.append(as_int.alias(name))
-        elif isinstance(t, T.DoubleType):
-            kind = F.col(f"_k{i}")
-            numeric = F.regexp_like(kind, F.lit(f"^({'|'.join(_NUMERIC_TYPES)})"))
-            bad = text.isNotNull() & (text != "") & ~numeric
-            values.append(F.when(numeric, F.col(f"_d{i}")).alias(name))
-        else:
-            bad = F.lit(False)
-            values.append(text.alias(name))
-        problems.append((bad, f"bad value for {name}"))
-    reason = F.when(~one_object, F.lit("not exactly one JSON object"))
-    any_bad = F.lit(False)
-    for bad, text in problems:
-        reason = reason.when(bad, F.lit(text))
-        any_bad = any_bad | F.coalesce(bad, F.lit(False))
-    outcome = (
-        F.when(blank, F.lit(SKIPPED))
-        .when(~one_object | any_bad, F.lit(QUARANTINED))
-        .otherwise(F.lit(LOADED))
-    )
-    classified = parsed.select(
-        *origin,
-        outcome.alias("outcome"),
-        F.when(~blank, reason).alias("reason"),
-        *values,
-    )
-    loaded = F.col("outcome") == LOADED
-    return classified.select(
-        *origin, "outcome",
-        F.when(F.col("outcome") == QUARANTINED, F.col("reason")).alias("reason"),
-        *[F.when(loaded, F.col(c)).alias(c) for c in LOG_COLUMNS],
+        F.when(fault.isNull(), LOADED).when(fault == SKIPPED, SKIPPED).otherwise(QUARANTINED).alias("outcome"),
+        F.when(line.isNotNull() & (fault != SKIPPED), fault).alias("reason"),
+        *[F.when(fault.isNull(), F.col(c)).alias(c) for c in LOG_COLUMNS],
     )
 
 

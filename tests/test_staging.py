@@ -51,6 +51,25 @@ CASES = [
 ]
 
 
+def test_the_jvm_compiles_the_parsing_of_log_lines(spark, capsys):
+    lines = spark.createDataFrame([(_line(),)], "line string")
+    staging.classify_log_lines(lines, PATHS).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000  # longer methods are interpreted, unless the JVM is told otherwise
+
+
+def test_values_are_read_by_any_path(spark):
+    # made-up lines; the last one ends the list around it early, the one before adds a value to it
+    lines = ['{"song": {"names": ["x]", "y"]}, "status": "7", "ts": 5}', '{"ts": 1}, {"ts": 2}', '{"ts": 1}] {"ts": 2}']
+    paths = list(PATHS)
+    paths[0], paths[1], paths[17] = "$.song.names[1]", "$['song']['names'][0]", "$.status"
+    rows = staging.classify_log_lines(spark.createDataFrame([(x,) for x in lines], "line string"), paths).collect()
+    got = {r.line: r for r in rows}
+    first = got[lines[0]]
+    assert (first.artist, first.auth, first.song, first.status, first.user_id, first.ts) == ("y", "x]", '{"names":["x]","y"]}', 7, 7, 5.0)
+    assert [got[x].reason for x in lines[1:]] == ["not exactly one JSON object"] * 2
+
+
 def test_log_line_outcomes(spark):
     lines = spark.createDataFrame([("f.json", i + 1, c[0]) for i, c in enumerate(CASES)],
                                   "file_path string, line_no int, line string")
